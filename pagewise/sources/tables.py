@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``."""
+    from pagewise.session import ship_package
+
+    ship_package(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
