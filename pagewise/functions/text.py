@@ -44,34 +44,27 @@ def hour_of(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
 
 
-def _nfc(s):
-    return None if s is None else unicodedata.normalize("NFC", s)
+def _name_key(s):
+    if s is None:
+        return None
+    return " ".join(unicodedata.normalize("NFC", s).lower().split())
 
 
-def _fold(s):
+def _search_key(s):
     if s is None:
         return None
     decomposed = unicodedata.normalize("NFD", s)
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    return " ".join(stripped.lower().split())
 
 
 @pandas_udf(T.StringType())
-def nfc(s: pd.Series) -> pd.Series:
-    """Unicode NFC form (Spark has no built-in normaliser)."""
-    return s.map(_nfc, na_action="ignore")
+def name_key(s: pd.Series) -> pd.Series:
+    """Registry comparison form: NFC, lower case, trimmed, inner white space collapsed to one space."""
+    return s.map(_name_key, na_action="ignore")
 
 
 @pandas_udf(T.StringType())
-def strip_marks(s: pd.Series) -> pd.Series:
-    """NFD form with combining marks removed (accent folding)."""
-    return s.map(_fold, na_action="ignore")
-
-
-def name_key(c: Column) -> Column:
-    """Registry comparison form: NFC, lower case, trimmed, inner spaces collapsed."""
-    return collapse_ws(F.lower(nfc(c)))
-
-
-def search_key(c: Column) -> Column:
-    """Search form: accents removed, lower case, white space runs as one space, trimmed."""
-    return collapse_ws(F.lower(strip_marks(c)))
+def search_key(s: pd.Series) -> pd.Series:
+    """Search form: accents removed (NFD minus combining marks), lower case, white space runs as one space."""
+    return s.map(_search_key, na_action="ignore")

@@ -304,7 +304,7 @@ def best_cross(left: DataFrame, right: DataFrame, levels=None) -> DataFrame:
 
 # Descending score levels for best-match search; the last one (0) pairs every
 # two names that share any character, so it is only run for names still open.
-BEST_LEVELS = (85.0, 70.0, 50.0, 30.0, 0.0)
+BEST_LEVELS = (85.0, 60.0, 0.0)
 
 
 def best_matches(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagewise.functions.scoring import ratio_score, weighted_score
@@ -133,3 +133,42 @@ def score_name_pairs(spark: SparkSession, root: str) -> DataFrame:
         ratio_score("left_name", "right_name").alias("ratio"),
         weighted_score("left_name", "right_name").alias("weighted"),
     )
+
+
+def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts, precision and recall of ``weighted >= t`` for t = 50..100 over reviewed pairs."""
+    reviews = review_names(tables.match_reviews(spark, root)).filter(F.col("verdict").isin("match", "no_match"))
+    scored = reviews.select(
+        (F.col("verdict") == "match").alias("is_match"),
+        F.floor(weighted_score("left_name", "right_name")).cast("int").alias("bucket"),
+    )
+    # A review is predicted a match at integer t exactly when floor(score) >= t.
+    hist = scored.select("is_match", F.least(F.greatest("bucket", F.lit(49)), F.lit(100)).alias("bucket")).groupBy("bucket").agg(
+        F.sum(F.col("is_match").cast("int")).cast("long").alias("m"), F.sum((~F.col("is_match")).cast("int")).cast("long").alias("nm")
+    )
+    totals = hist.agg(F.coalesce(F.sum("m"), F.lit(0)).alias("tm"), F.coalesce(F.sum("nm"), F.lit(0)).alias("tn")).first()
+    spine = spark.range(50, 101).select(F.col("id").cast("int").alias("threshold"))
+    w = Window.orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    per_t = spine.join(hist.withColumnRenamed("bucket", "threshold"), "threshold", "left").fillna(0, ["m", "nm"])
+    cum = per_t.select("threshold", F.sum("m").over(w).alias("tp"), F.sum("nm").over(w).alias("fp"))
+    tm, tn = int(totals["tm"]), int(totals["tn"])
+    return cum.select(
+        "threshold",
+        F.col("tp").cast("long").alias("tp"),
+        F.col("fp").cast("long").alias("fp"),
+        (F.lit(tm) - F.col("tp")).cast("long").alias("fn"),
+        (F.lit(tn) - F.col("fp")).cast("long").alias("tn"),
+        F.when(F.col("tp") + F.col("fp") > 0, F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
+        F.when(F.lit(tm) > 0, F.col("tp") / F.lit(tm)).alias("recall"),
+    )
+
+
+def search_pages_by_name(spark: SparkSession, root: str, query: str | None = None) -> DataFrame:
+    """Pages whose folded text mentions ``query``; by default the first-seen person's full name."""
+    from pagewise.operators.search import search_pages
+
+    if query is None:
+        first = NameWork(spark, root).full.filter(F.col("seen_rank") == 1).select("full_name").first()
+        query = first[0] if first is not None else ""
+    current = pages.current_ocr_pages(tables.ocr_pages(spark, root))
+    return search_pages(current, query)

@@ -54,3 +54,43 @@ def save_table(df: DataFrame, name: str, root: str | None = None, fmt: str = "pa
     location = table_location(spark, name, root)
     df.write.mode("overwrite").format(fmt).save(location)
     return spark.read.format(fmt).load(location)
+
+
+def _fs(spark: SparkSession, location: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def latest_version(spark: SparkSession, name: str, root: str | None = None) -> int:
+    """Number of the newest committed version of a versioned table, 0 when there is none."""
+    fs, path = _fs(spark, table_location(spark, name, root))
+    if not fs.exists(path):
+        return 0
+    best = 0
+    for st in fs.listStatus(path):
+        leaf = st.getPath().getName()
+        if leaf.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            best = max(best, int(leaf[2:]))
+    return best
+
+
+def read_versioned(spark: SparkSession, name: str, schema, root: str | None = None) -> DataFrame:
+    """The newest committed version of a versioned table, or an empty table of ``schema``."""
+    v = latest_version(spark, name, root)
+    if v == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table_location(spark, name, root)}/v={v}")
+
+
+def write_versioned(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Commit ``df`` as the next version of a versioned table and return it as saved.
+
+    A version is complete once Spark's commit marker is written; readers only
+    see complete versions, so a failed write leaves the previous one current.
+    """
+    spark = df.sparkSession
+    v = latest_version(spark, name, root) + 1
+    location = f"{table_location(spark, name, root)}/v={v}"
+    df.write.mode("overwrite").parquet(location)
+    return spark.read.parquet(location)
