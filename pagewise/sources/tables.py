@@ -62,8 +62,8 @@ def _fs(spark: SparkSession, location: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def latest_version(spark: SparkSession, name: str, root: str | None = None) -> int:
-    """Number of the newest committed version of a versioned table, 0 when there is none."""
+def latest_version(spark: SparkSession, name: str, root: str | None = None, before: int | None = None) -> int:
+    """Number of the newest committed version (below ``before``, if given), 0 when there is none."""
     fs, path = _fs(spark, table_location(spark, name, root))
     if not fs.exists(path):
         return 0
@@ -71,26 +71,49 @@ def latest_version(spark: SparkSession, name: str, root: str | None = None) -> i
     for st in fs.listStatus(path):
         leaf = st.getPath().getName()
         if leaf.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            best = max(best, int(leaf[2:]))
+            v = int(leaf[2:])
+            if before is None or v < before:
+                best = max(best, v)
     return best
 
 
-def read_versioned(spark: SparkSession, name: str, schema, root: str | None = None) -> DataFrame:
-    """The newest committed version of a versioned table, or an empty table of ``schema``."""
-    v = latest_version(spark, name, root)
+def read_versioned(spark: SparkSession, name: str, schema, root: str | None = None, before: int | None = None) -> DataFrame:
+    """The newest committed version (below ``before``), or an empty table of ``schema``."""
+    v = latest_version(spark, name, root, before)
     if v == 0:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{table_location(spark, name, root)}/v={v}")
 
 
-def write_versioned(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+def write_versioned(df: DataFrame, name: str, root: str | None = None, version: int | None = None) -> DataFrame:
     """Commit ``df`` as the next version of a versioned table and return it as saved.
 
     A version is complete once Spark's commit marker is written; readers only
     see complete versions, so a failed write leaves the previous one current.
     """
     spark = df.sparkSession
-    v = latest_version(spark, name, root) + 1
+    v = version if version is not None else latest_version(spark, name, root) + 1
     location = f"{table_location(spark, name, root)}/v={v}"
     df.write.mode("overwrite").parquet(location)
     return spark.read.parquet(location)
+
+
+def read_batches(spark: SparkSession, name: str, schema, root: str | None = None) -> DataFrame:
+    """All complete per-batch folders ``<name>/batch=<id>`` of an append table written by batch id."""
+    fs, path = _fs(spark, table_location(spark, name, root))
+    if not fs.exists(path):
+        return spark.createDataFrame([], schema)
+    done = [
+        st.getPath().toString()
+        for st in fs.listStatus(path)
+        if st.getPath().getName().startswith("batch=") and fs.exists(st.getPath().suffix("/_SUCCESS"))
+    ]
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*done)
+
+
+def write_batch(df: DataFrame, name: str, batch_id: int, root: str | None = None) -> None:
+    """Write one batch's rows to ``<name>/batch=<id>``; writing the same batch again replaces it."""
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(f"{table_location(spark, name, root)}/batch={batch_id}")
