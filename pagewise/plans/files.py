@@ -177,3 +177,39 @@ def orphan_replies(spark: SparkSession, root: str) -> DataFrame:
     return calls.join(existing, ["path", "page_number"], "left_anti").select(
         "call_id", "path", "page_number", "status", "requested_at"
     )
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names).
+
+_CURRENT_FILES = """
+  SELECT DISTINCT f.* FROM pdf_files f
+  JOIN (SELECT path, max(modificationTime) AS m FROM pdf_files GROUP BY path) l
+    ON f.path = l.path AND f.modificationTime = l.m
+"""
+
+_SELECTED = """
+  lower(regexp_extract(path, '[^/]*$')) LIKE '%.pdf'
+  AND NOT starts_with(regexp_extract(path, '[^/]*$'), '_')
+  AND NOT starts_with(regexp_extract(path, '[^/]*$'), '.')
+  AND length > 0
+"""
+
+LIST_PDF_PATHS_SQL = f"SELECT path FROM ({_CURRENT_FILES}) WHERE {_SELECTED}"
+
+READ_CURRENT_FILES_SQL = f"SELECT path, modificationTime, length, content FROM ({_CURRENT_FILES}) WHERE {_SELECTED}"
+
+ENCODE_FILE_BASE64_SQL = f"SELECT path, to_base64(content) AS b64 FROM ({READ_CURRENT_FILES_SQL})"
+
+DUPLICATE_FILE_CONTENTS_SQL = f"""
+SELECT sha256(content) AS sha256, list_sort(list(path)) AS paths, count(*) AS copies
+FROM ({READ_CURRENT_FILES_SQL}) WHERE length > 0
+GROUP BY content HAVING count(*) >= 2
+"""
+
+FILE_VERSION_HISTORY_SQL = """
+SELECT path, count(*) AS listed, count(DISTINCT modificationTime) AS versions,
+       min(modificationTime) AS first_modified, max(modificationTime) AS last_modified,
+       arg_max(length, modificationTime) AS current_length,
+       count(DISTINCT content) > 1 AS changed
+FROM pdf_files GROUP BY path
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from pagewise.functions.replies import INSTRUCTION
 from pagewise.operators import groups, pages, replies
 from pagewise.sources import tables
 
@@ -101,3 +102,91 @@ def page_numbering_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def file_page_stats(spark: SparkSession, root: str) -> DataFrame:
     return groups.file_page_stats(pages.current_ocr_pages(tables.ocr_pages(spark, root)))
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names),
+# used by the tests to check the jobs above.
+
+CURRENT_OCR_PAGES_SQL = """
+WITH counts AS (
+  SELECT path, page_number, count(DISTINCT ocr_at) AS recognitions FROM ocr_pages GROUP BY path, page_number
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY path, page_number ORDER BY ocr_at DESC) AS rn FROM ocr_pages
+)
+SELECT r.path, r.page_number, r.content, r.ocr_engine, r.confidence, r.ocr_at, c.recognitions
+FROM ranked r JOIN counts c USING (path, page_number) WHERE r.rn = 1
+"""
+
+LATEST_REPLY_PER_PAGE_SQL = """
+WITH calls AS (SELECT DISTINCT * FROM model_replies),
+counts AS (
+  SELECT path, page_number, count(DISTINCT call_id) AS calls,
+         count(DISTINCT call_id) FILTER (WHERE status = 'ok') AS ok_calls
+  FROM calls GROUP BY path, page_number
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY path, page_number ORDER BY requested_at DESC, call_id DESC) AS rn
+  FROM calls WHERE status = 'ok'
+)
+SELECT r.path, r.page_number, r.call_id, r.endpoint, r.requested_at, r.reply, c.calls, c.ok_calls
+FROM ranked r JOIN counts c USING (path, page_number) WHERE r.rn = 1
+"""
+
+PAGE_NUMBERING_GAPS_SQL = """
+WITH present AS (SELECT DISTINCT path, page_number FROM ocr_pages),
+maxes AS (SELECT path, max(page_number) AS max_page FROM present GROUP BY path),
+wanted AS (SELECT path, max_page, unnest(range(1, max_page)) AS page_number FROM maxes)
+SELECT w.path, CAST(w.page_number AS INTEGER) AS page_number, w.max_page
+FROM wanted w ANTI JOIN present p ON p.path = w.path AND p.page_number = w.page_number
+"""
+
+FILE_PAGE_STATS_SQL = """
+WITH current AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY path, page_number ORDER BY ocr_at DESC) AS rn FROM ocr_pages
+  ) WHERE rn = 1
+)
+SELECT path,
+       count(*) AS pages,
+       coalesce(sum(length(content)), 0) AS chars,
+       count(*) FILTER (WHERE content IS NULL OR regexp_full_match(content, '\\s*')) AS blank_pages,
+       coalesce(max((SELECT max(length(x)) FROM unnest(string_split(content, chr(10))) AS t(x))), 0) AS longest_line,
+       avg(confidence) AS mean_confidence
+FROM current GROUP BY path
+"""
+
+PAGES_MISSING_REPLIES_SQL = """
+WITH pages AS (SELECT DISTINCT path, page_number FROM ocr_pages),
+calls AS (SELECT DISTINCT * FROM model_replies),
+failed AS (
+  SELECT path, page_number, count(DISTINCT call_id) AS attempts,
+         arg_max(status, (requested_at, call_id)) AS last_status
+  FROM calls WHERE status <> 'ok' GROUP BY path, page_number
+)
+SELECT p.path, p.page_number, coalesce(f.attempts, 0) AS attempts, f.last_status
+FROM pages p LEFT JOIN failed f USING (path, page_number)
+WHERE NOT EXISTS (
+  SELECT 1 FROM calls c WHERE c.path = p.path AND c.page_number = p.page_number AND c.status = 'ok'
+)
+"""
+
+
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+BUILD_PROMPTS_SQL = f"""
+WITH current AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY path, page_number ORDER BY ocr_at DESC) AS rn FROM ocr_pages
+  ) WHERE rn = 1
+)
+SELECT path, page_number, {_sql_text(INSTRUCTION)} || content AS prompt FROM current
+"""
+
+DEDUPE_IDENTICAL_PROMPTS_SQL = f"""
+WITH prompts AS ({BUILD_PROMPTS_SQL})
+SELECT sha256(prompt) AS prompt_sha256, count(*) AS pages,
+       arg_min(path, (path, page_number)) AS first_path,
+       arg_min(page_number, (path, page_number)) AS first_page_number
+FROM prompts WHERE prompt IS NOT NULL GROUP BY prompt
+"""

@@ -73,3 +73,42 @@ def unmatched_page_names(spark: SparkSession, root: str) -> DataFrame:
 def person_document_index(spark: SparkSession, root: str) -> DataFrame:
     w = RegistryWork(spark, root)
     return reg.person_document_index(reg.match_registry_people(w.pages, w.registry_best))
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names).
+
+_EVENTS = """
+  SELECT person_id, updated_at AS t, 0 AS kind, CAST(NULL AS BIGINT) AS change_id, CAST(NULL AS VARCHAR) AS op,
+         first_name, last_name, aliases
+  FROM person_registry
+  UNION ALL
+  SELECT DISTINCT person_id, changed_at, 1, change_id, op, first_name, last_name, aliases FROM registry_changes
+"""
+
+REGISTRY_APPLY_CHANGES_SQL = f"""
+WITH ev AS ({_EVENTS}),
+last AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY t DESC, kind DESC, change_id DESC NULLS LAST) AS rn FROM ev
+  ) WHERE rn = 1
+)
+SELECT l.person_id,
+       l.first_name, r.middle_name, l.last_name, l.aliases, r.birth_date, r.source,
+       CASE WHEN l.kind = 1 THEN l.t ELSE r.updated_at END AS updated_at
+FROM last l LEFT JOIN person_registry r USING (person_id)
+WHERE l.op IS NULL OR l.op <> 'delete'
+"""
+
+REGISTRY_HISTORY_SQL = f"""
+WITH ev AS ({_EVENTS}),
+ordered AS (
+  SELECT *,
+         lead(t) OVER w AS valid_to,
+         sum(CASE WHEN op IS NULL OR op IN ('insert', 'update') THEN 1 ELSE 0 END) OVER (w ROWS UNBOUNDED PRECEDING) AS version
+  FROM ev
+  WINDOW w AS (PARTITION BY person_id ORDER BY t, kind, change_id NULLS FIRST)
+)
+SELECT person_id, CAST(version AS INTEGER) AS version, first_name, last_name, aliases,
+       t AS valid_from, valid_to, change_id, valid_to IS NULL AS is_current
+FROM ordered WHERE op IS NULL OR op IN ('insert', 'update')
+"""
