@@ -98,10 +98,15 @@ class NameIndex:
 
     elements: DataFrame
     tokens: DataFrame
+    features: DataFrame
 
     def restrict(self, ids: DataFrame) -> "NameIndex":
         """The index limited to the ids in ``ids`` (column ``id``)."""
-        return NameIndex(self.elements.join(ids, "id", "left_semi"), self.tokens.join(ids, "id", "left_semi"))
+        return NameIndex(
+            self.elements.join(ids, "id", "left_semi"),
+            self.tokens.join(ids, "id", "left_semi"),
+            self.features.join(ids, "id", "left_semi"),
+        )
 
 
 def build_index(names: DataFrame) -> NameIndex:
@@ -111,7 +116,7 @@ def build_index(names: DataFrame) -> NameIndex:
     share one rarity order.  The result is checkpointed: it is read by
     several joins.
     """
-    feats = names.select("id", _name_features(F.col("name")).alias("f")).select("id", "f.*")
+    feats = cut_lineage(names.select("id", _name_features(F.col("name")).alias("f")).select("id", "f.*"))
     views = [("R", "R", "n", "r"), ("S", "S", "tsn", "s"), ("D", "S", "dsn", "d")]
     exploded = None
     for view, grp, length, arr in views:
@@ -135,7 +140,7 @@ def build_index(names: DataFrame) -> NameIndex:
         .withColumn("sw", F.sum(F.char_length("token") + 1).over(w))
         .select("id", "n", "token", "dsn", "sw")
     )
-    return NameIndex(elements, tokens)
+    return NameIndex(elements, tokens, feats)
 
 
 def _prefix_len(vlen, t: float):
@@ -159,8 +164,11 @@ def _pairs(a: DataFrame, b: DataFrame, on: list[str], cond=None) -> DataFrame:
     return joined.select("lid", "rid")
 
 
-def candidate_pairs(left: NameIndex, right: NameIndex, theta: float) -> DataFrame:
-    """Distinct ``(lid, rid)`` pairs holding every pair whose weighted score is >= ``theta``."""
+def candidate_pairs(left: NameIndex, right: NameIndex, theta: float, split: bool = False):
+    """Distinct ``(lid, rid)`` pairs holding every pair whose weighted score is >= ``theta``.
+
+    With ``split`` the separate joins are returned as a list instead.
+    """
     t = theta / 100.0
     out = []
     le, re_ = left.elements, right.elements
@@ -181,7 +189,7 @@ def candidate_pairs(left: NameIndex, right: NameIndex, theta: float) -> DataFram
     lengths_ok = F.lit(2) * F.least("ln", "rn") >= F.lit(t) * (F.col("ln") + F.col("rn")) - F.lit(_EPS)
     out.append(_pairs(a.drop("vlen"), b.drop("vlen"), ["elem"], lengths_ok))
     if theta <= 0:
-        return _distinct(out)
+        return out if split else _distinct(out)
 
     t2 = t / 0.95
     if t2 <= 1.0:
@@ -227,7 +235,7 @@ def candidate_pairs(left: NameIndex, right: NameIndex, theta: float) -> DataFram
         out.append(_shared_token_pairs(right.tokens, left.tokens, unbounded=theta <= 95.0 * 0.6).select(
             F.col("rid").alias("lid"), F.col("lid").alias("rid")
         ))
-    return _distinct(out)
+    return out if split else _distinct(out)
 
 
 def _shared_token_pairs(short_side: DataFrame, long_side: DataFrame, unbounded: bool) -> DataFrame:
@@ -250,6 +258,66 @@ def _distinct(parts: list[DataFrame]) -> DataFrame:
     return acc.distinct()
 
 
+def _overlap(x, y):
+    return F.size(F.array_intersect(x, y))
+
+
+def _shared_len(x, y):
+    shared = F.array_intersect(x, y)
+    total = F.aggregate(shared, F.lit(0), lambda acc, t: acc + F.char_length(t) + 1)
+    return F.when(F.size(shared) > 0, total - 1).otherwise(F.lit(0))
+
+
+def _dice(ov, n1, n2):
+    return F.when((n1 > 0) & (n2 > 0), F.lit(200.0) * ov / (n1 + n2)).otherwise(F.lit(0.0))
+
+
+def _contain(ov, m):
+    return F.when(m > 0, F.lit(200.0) * ov / (m + ov)).otherwise(F.lit(0.0))
+
+
+def upper_bound(a: str = "a", b: str = "b"):
+    """A JVM-side upper bound of the weighted score from two names' element sets.
+
+    Each component score is a ratio of two strings whose LCS cannot exceed
+    their shared characters (counted with multiplicity), so Dice and
+    containment of the character multisets bound it from above.
+    """
+    A, B = F.col(a), F.col(b)
+    n1, n2 = A["n"], B["n"]
+    ratio_ub = _dice(_overlap(A["r"], B["r"]), n1, n2)
+    d1 = F.coalesce(A["d"], A["s"])
+    d2 = F.coalesce(B["d"], B["s"])
+    shared = _shared_len(A["toks"], B["toks"])
+    has_shared = F.size(F.array_intersect(A["toks"], B["toks"])) > 0
+    set_ub = F.greatest(
+        _dice(_overlap(d1, d2), A["dsn"], B["dsn"]),
+        F.when(has_shared, F.lit(200.0) * shared / (shared + A["dsn"])).otherwise(F.lit(0.0)),
+        F.when(has_shared, F.lit(200.0) * shared / (shared + B["dsn"])).otherwise(F.lit(0.0)),
+    )
+    sort_ub = _dice(_overlap(A["s"], B["s"]), A["tsn"], B["tsn"])
+    near = F.lit(0.95) * F.greatest(sort_ub, set_ub)
+    short_is_a = n1 <= n2
+    m = F.when(short_is_a, n1).otherwise(n2)
+    lr = F.greatest(n1, n2) / F.least(n1, n2)
+    k = F.when(lr <= 8.0, F.lit(0.9)).otherwise(F.lit(0.6))
+    partial_ub = _contain(_overlap(A["r"], B["r"]), m)
+    ms = F.least(A["tsn"], B["tsn"])
+    ptoken_ub = F.when(has_shared, F.lit(100.0)).otherwise(_contain(_overlap(A["s"], B["s"]), ms))
+    far = F.greatest(k * partial_ub, F.lit(0.95) * k * ptoken_ub)
+    return F.greatest(ratio_ub, F.when(F.lit(2) * F.greatest(n1, n2) < F.lit(3) * F.least(n1, n2), near).otherwise(far))
+
+
+def bounded_pairs(pairs: DataFrame, left: NameIndex, right: NameIndex, theta: float) -> DataFrame:
+    """Candidate pairs whose upper bound reaches ``theta`` (all pairs when ``theta`` is 0)."""
+    if theta <= 0:
+        return pairs
+    cols = ["n", "tsn", "dsn", "r", "s", "d", "toks"]
+    lf = left.features.select(F.col("id").alias("lid"), F.struct(*cols).alias("a"))
+    rf = right.features.select(F.col("id").alias("rid"), F.struct(*cols).alias("b"))
+    return pairs.join(lf, "lid").join(rf, "rid").filter(upper_bound() >= F.lit(theta - 1e-6)).select("lid", "rid")
+
+
 def scored_pairs(pairs: DataFrame, left_names: DataFrame, right_names: DataFrame) -> DataFrame:
     """``lid, rid, lname, rname, score`` for candidate pairs; names from ``(id, name)`` tables."""
     ln = left_names.select(F.col("id").alias("lid"), F.col("name").alias("lname"))
@@ -265,6 +333,7 @@ def self_similar_pairs(names: DataFrame, theta: float = 85.0) -> DataFrame:
     """``lid > rid`` pairs of ``names`` (id, name) with weighted score >= theta, with ``score``."""
     index = build_index(names)
     pairs = candidate_pairs(index, index, theta).filter(F.col("lid") > F.col("rid"))
+    pairs = bounded_pairs(pairs, index, index, theta)
     return scored_pairs(pairs, names, names).filter(F.col("score") >= theta)
 
 
@@ -287,7 +356,7 @@ def joint_index(left: DataFrame, right: DataFrame) -> tuple[NameIndex, NameIndex
 def cross_similar_pairs(left: DataFrame, right: DataFrame, theta: float = 85.0) -> DataFrame:
     """Pairs of ``left`` x ``right`` names (id, name) with weighted score >= theta."""
     li, ri, l2, r2 = joint_index(left, right)
-    pairs = candidate_pairs(li, ri, theta)
+    pairs = bounded_pairs(candidate_pairs(li, ri, theta), li, ri, theta)
     return (
         scored_pairs(pairs, l2, r2)
         .filter(F.col("score") >= theta)
@@ -329,6 +398,10 @@ def best_matches(
         pairs = candidate_pairs(left_index.restrict(open_ids), right_index, theta)
         if pair_filter is not None:
             pairs = pairs.filter(pair_filter)
+        if theta <= 0:
+            found.append(_best_by_bound(pairs, left, right, left_index, right_index))
+            break
+        pairs = bounded_pairs(pairs, left_index, right_index, theta)
         scored = scored_pairs(pairs, left, right)
         best = (
             scored.groupBy("lid")
@@ -346,3 +419,46 @@ def best_matches(
     for f in found[1:]:
         acc = acc.unionByName(f)
     return acc
+
+
+def _best_by_bound(pairs: DataFrame, left: DataFrame, right: DataFrame, li: NameIndex, ri: NameIndex, first: int = 16) -> DataFrame:
+    """Exact best match per left id, scoring candidates in falling order of their upper bound.
+
+    After scoring each id's top ``k`` candidates, the id is done once the
+    next candidate's bound is below the best score found: nothing further
+    down can reach it, so ties cannot either.  Otherwise ``k`` grows
+    fourfold for the ids still open.
+    """
+    cols = ["n", "tsn", "dsn", "r", "s", "d", "toks"]
+    lf = li.features.select(F.col("id").alias("lid"), F.struct(*cols).alias("a"))
+    rf = ri.features.select(F.col("id").alias("rid"), F.struct(*cols).alias("b"))
+    w = Window.partitionBy("lid").orderBy(F.col("ub").desc(), F.col("rid"))
+    ranked = cut_lineage(
+        pairs.join(lf, "lid").join(rf, "rid").select("lid", "rid", upper_bound().alias("ub")).withColumn("rk", F.row_number().over(w))
+    )
+    open_ids = ranked.select("lid").distinct()
+    done_parts = []
+    best_so_far = None
+    lo, hi = 0, first
+    while True:
+        batch = ranked.filter((F.col("rk") > lo) & (F.col("rk") <= hi)).join(open_ids, "lid", "left_semi")
+        scored = scored_pairs(batch.select("lid", "rid"), left, right).select(
+            "lid", F.struct("score", (-F.col("rid")).alias("neg_rid")).alias("b")
+        )
+        if best_so_far is not None:
+            scored = scored.unionByName(best_so_far.join(open_ids, "lid", "left_semi"))
+        best_so_far = cut_lineage(scored.groupBy("lid").agg(F.max("b").alias("b")))
+        nxt = ranked.filter(F.col("rk") == hi + 1).select("lid", F.col("ub").alias("next_ub"))
+        status = best_so_far.join(nxt, "lid", "left").withColumn(
+            "done", F.col("next_ub").isNull() | (F.col("next_ub") < F.col("b.score"))
+        )
+        status = cut_lineage(status)
+        done_parts.append(status.filter("done").select("lid", (-F.col("b.neg_rid")).alias("rid"), F.col("b.score").alias("score")))
+        open_ids = cut_lineage(status.filter(~F.col("done")).select("lid"))
+        if open_ids.isEmpty():
+            break
+        lo, hi = hi, hi * 4
+    acc = done_parts[0]
+    for d in done_parts[1:]:
+        acc = acc.unionByName(d)
+    return acc
