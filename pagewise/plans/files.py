@@ -35,7 +35,7 @@ def read_current_files(spark: SparkSession, root: str) -> DataFrame:
 def classify_intake_files(spark: SparkSession, root: str) -> DataFrame:
     """Classify every current entry and write the ones that will not be ingested to quarantine."""
     classified = cut_lineage(intake.classify(listing(spark, root)))
-    tables.save_table(classified.filter(F.col("status") != "ok"), "quarantine_intake")
+    tables.save_table(classified.filter(F.col("status") != "ok"), tables.scoped(root, "quarantine_intake"))
     return classified.select("path", "modificationTime", "length", "versions", "listed", "status")
 
 
@@ -156,8 +156,8 @@ def ingest(files: DataFrame, renderer=None, ocr=None, model=None) -> tuple[DataF
 def batch_ingest_pdfs(spark: SparkSession, root: str) -> DataFrame:
     """Current PDF files of the intake folder -> the saved page table (replaced on each run)."""
     pages, bad = ingest(intake.selected_files(listing(spark, root)))
-    tables.save_table(bad, "quarantine_files")
-    return tables.save_table(pages, "pdf_pages")
+    tables.save_table(bad, tables.scoped(root, "quarantine_files"))
+    return tables.save_table(pages, tables.scoped(root, "pdf_pages"))
 
 
 def reingest_rewritten_files(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +165,7 @@ def reingest_rewritten_files(spark: SparkSession, root: str) -> DataFrame:
     from pagewise.operators.merge import merge_file_pages
 
     versions = listing(spark, root).dropDuplicates(["path", "modificationTime"])
-    return merge_file_pages(None, versions, "text_layer_pages")
+    return merge_file_pages(None, versions, tables.scoped(root, "text_layer_pages"))
 
 
 def orphan_replies(spark: SparkSession, root: str) -> DataFrame:

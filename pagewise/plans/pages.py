@@ -27,7 +27,7 @@ def page_table(spark: SparkSession, root: str) -> DataFrame:
 
 def build_page_table(spark: SparkSession, root: str) -> DataFrame:
     """Build the page table and save it, replacing the previous one."""
-    return tables.save_table(page_table(spark, root), "page_table")
+    return tables.save_table(page_table(spark, root), tables.scoped(root, "page_table"))
 
 
 def current_ocr_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +60,7 @@ def extract_custom_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def corrupt_replies(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine unreadable successful replies into a saved table and return it."""
-    return tables.save_table(replies.corrupt_replies(tables.model_replies(spark, root)), "quarantine_replies")
+    return tables.save_table(replies.corrupt_replies(tables.model_replies(spark, root)), tables.scoped(root, "quarantine_replies"))
 
 
 def latest_reply_per_page(spark: SparkSession, root: str) -> DataFrame:

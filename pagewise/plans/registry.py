@@ -27,14 +27,10 @@ def registry_apply_changes(spark: SparkSession, root: str) -> DataFrame:
     touched = (
         tables.person_registry(spark, root).select("person_id").unionByName(tables.registry_changes(spark, root).select("person_id"))
     ).distinct()
-    location = tables.table_location(spark, "registry")
-    try:
-        saved = spark.read.parquet(location)
-        kept = saved.join(touched, "person_id", "left_anti").select(*reg.REGISTRY_COLUMNS)
-        merged = cut_lineage(kept.unionByName(current.select(*reg.REGISTRY_COLUMNS)))
-    except Exception:
-        merged = current
-    return tables.save_table(merged.select(*reg.REGISTRY_COLUMNS), "registry")
+    name = tables.scoped(root, "registry")
+    saved = tables.read_versioned(spark, name, current.select(*reg.REGISTRY_COLUMNS).schema)
+    kept = saved.join(touched, "person_id", "left_anti").select(*reg.REGISTRY_COLUMNS)
+    return tables.write_versioned(kept.unionByName(current.select(*reg.REGISTRY_COLUMNS)), name)
 
 
 def registry_history(spark: SparkSession, root: str) -> DataFrame:

@@ -117,3 +117,14 @@ def write_batch(df: DataFrame, name: str, batch_id: int, root: str | None = None
     """Write one batch's rows to ``<name>/batch=<id>``; writing the same batch again replaces it."""
     spark = df.sparkSession
     df.write.mode("overwrite").parquet(f"{table_location(spark, name, root)}/batch={batch_id}")
+
+
+def scoped(root: str, name: str) -> str:
+    """A saved-table name private to one input folder, so runs over different inputs never mix."""
+    import hashlib
+    import os
+
+    absolute = os.path.abspath(root) if "://" not in root else root
+    tag = hashlib.sha1(absolute.encode("utf-8")).hexdigest()[:12]
+    base = os.path.basename(absolute.rstrip("/")) or "root"
+    return f"{base}-{tag}/{name}"
