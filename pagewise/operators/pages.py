@@ -36,20 +36,27 @@ def current_ocr_pages(ocr: DataFrame) -> DataFrame:
     )
 
 
-def chosen_replies(replies: DataFrame) -> DataFrame:
-    """Per page, the latest successful reply (greatest requested_at, then call_id)."""
-    latest = F.max(F.struct("requested_at", "call_id", "endpoint", "reply")).alias("chosen")
+def chosen_replies(replies: DataFrame, extra: tuple = ("endpoint",)) -> DataFrame:
+    """Per page, the latest successful reply (greatest requested_at, then call_id).
+
+    Only ``extra`` columns beyond call_id, requested_at and reply are carried,
+    so the scan reads no more than the caller needs.
+    """
+    fields = ["requested_at", "call_id", *extra, "reply"]
+    latest = F.max(F.struct(*fields)).alias("chosen")
     return (
         replies.filter(F.col("status") == "ok")
         .groupBy(*PAGE_KEY)
         .agg(latest)
-        .select(
-            *PAGE_KEY,
-            F.col("chosen.call_id").alias("call_id"),
-            F.col("chosen.endpoint").alias("endpoint"),
-            F.col("chosen.requested_at").alias("requested_at"),
-            F.col("chosen.reply").alias("reply"),
-        )
+        .select(*PAGE_KEY, *[F.col(f"chosen.{f}").alias(f) for f in fields])
+    )
+
+
+def latest_recognitions(ocr: DataFrame) -> DataFrame:
+    """``path, page_number, content, ocr_at`` of each page's newest recognition (narrow scan)."""
+    latest = F.max(F.struct("ocr_at", "content")).alias("latest")
+    return ocr.groupBy(*PAGE_KEY).agg(latest).select(
+        *PAGE_KEY, F.col("latest.content").alias("content"), F.col("latest.ocr_at").alias("ocr_at")
     )
 
 
@@ -59,8 +66,8 @@ def page_table_with_replies(ocr: DataFrame, replies: DataFrame) -> DataFrame:
     Columns: path, page_number, content, ocr_at, has_reply, reply, corrupt, extract.
     Replies about pages that were never recognised are dropped by the left join.
     """
-    pages = current_ocr_pages(ocr).select(*PAGE_KEY, "content", "ocr_at")
-    chosen = chosen_replies(replies).select(*PAGE_KEY, "call_id", "reply")
+    pages = latest_recognitions(ocr)
+    chosen = chosen_replies(replies, extra=()).select(*PAGE_KEY, "call_id", "reply")
     parsed = parse_reply(F.col("reply"))
     return (
         pages.join(chosen, PAGE_KEY, "left")

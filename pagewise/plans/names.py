@@ -27,7 +27,15 @@ class NameWork:
 
     @property
     def pages(self) -> DataFrame:
-        return self._get("pages", lambda: cut_lineage(page_table(self.spark, self.root)))
+        """``path, page_number, extract`` of every page, materialised once (no page text)."""
+        return self._get(
+            "pages", lambda: cut_lineage(page_table(self.spark, self.root).select("path", "page_number", "extract"))
+        )
+
+    @property
+    def pages_with_text(self) -> DataFrame:
+        """The full page table, recomputed from the inputs when needed."""
+        return self._get("pages_text", lambda: page_table(self.spark, self.root))
 
     @property
     def entities(self) -> DataFrame:
@@ -85,7 +93,7 @@ def fuzzy_name_map(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_fuzzy_matches(spark: SparkSession, root: str) -> DataFrame:
     w = NameWork(spark, root)
-    return fuzzy.attach_fuzzy_matches(w.pages, w.fmap)
+    return fuzzy.attach_fuzzy_matches(w.pages_with_text, w.fmap)
 
 
 def resolve_name_chains(spark: SparkSession, root: str) -> DataFrame:
