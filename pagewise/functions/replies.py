@@ -38,7 +38,8 @@ def parse_json_object(reply: Column, schema: T.StructType) -> Column:
     ``corrupt`` true.  A value that cannot take its field's type makes that
     field null and sets ``corrupt``.
     """
-    parsed = F.from_json(reply, _with_corrupt(schema), {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"})
+    options = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(reply, _with_corrupt(schema), options)
     fields = F.when(parsed.isNull(), F.lit(None).cast(schema)).otherwise(
         F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields])
     )
