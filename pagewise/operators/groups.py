@@ -136,33 +136,22 @@ def person_page_ranges(pages: DataFrame) -> DataFrame:
 def page_numbering_gaps(ocr: DataFrame, block: int = RUN_BLOCK) -> DataFrame:
     """Missing page numbers m, 1 <= m < max_page, of each recognised file.
 
-    Present numbers collapse to runs; the gaps are the holes between runs
-    (and before the first one).  Each hole is expanded block by block, after
-    a shuffle on (path, block), so one large hole is spread over many tasks.
+    Each file's range 1..max_page-1 is cut into blocks of ``block`` numbers;
+    blocks are shuffled on (path, block) and expanded there, then the
+    numbers present are removed with an anti-join.  A very long file is thus
+    spread over many tasks and no task sorts a whole file.
     """
     present = ocr.select("path", "page_number").distinct()
-    runs = consecutive_runs(present, ["path"], "page_number", block)
-    w = Window.partitionBy("path").orderBy("first")
-    holes = runs.select(
-        "path",
-        F.greatest(F.coalesce(F.lag("last").over(w), F.lit(0)) + 1, F.lit(1)).alias("lo"),
-        (F.col("first") - 1).alias("hi"),
-        F.max("last").over(Window.partitionBy("path")).alias("max_page"),
-    ).filter(F.col("hi") >= F.col("lo"))
-    blocks = holes.select(
-        "path",
-        "lo",
-        "hi",
-        "max_page",
-        F.explode(F.sequence(F.floor(F.col("lo") / block), F.floor(F.col("hi") / block))).alias("_blk"),
+    maxes = present.groupBy("path").agg(F.max("page_number").alias("max_page")).filter(F.col("max_page") > 1)
+    blocks = maxes.select(
+        "path", "max_page", F.explode(F.sequence(F.lit(0), F.floor((F.col("max_page") - 1) / block).cast("int"))).alias("_blk")
     ).repartition("path", "_blk")
-    lo = F.greatest(F.col("lo"), F.col("_blk") * block)
-    hi = F.least(F.col("hi"), F.col("_blk") * block + (block - 1))
-    return blocks.select(
-        "path",
-        F.explode(F.sequence(lo.cast("int"), hi.cast("int"))).alias("page_number"),
-        F.col("max_page").cast("int").alias("max_page"),
+    lo = F.greatest(F.lit(1), F.col("_blk") * block)
+    hi = F.least(F.col("max_page") - 1, F.col("_blk") * block + (block - 1))
+    wanted = blocks.filter(hi >= lo).select(
+        "path", F.explode(F.sequence(lo.cast("int"), hi.cast("int"))).alias("page_number"), F.col("max_page").cast("int").alias("max_page")
     )
+    return wanted.join(present, ["path", "page_number"], "left_anti")
 
 
 def file_page_stats(current: DataFrame) -> DataFrame:

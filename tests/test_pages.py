@@ -138,3 +138,14 @@ def test_search_pages(spark, medium):
             want[key] = m(p["content"]).count(q)
     got = {(r.path, r.page_number): r.occurrences for r in names.search_pages_by_name(spark, medium).collect()}
     assert got == want
+
+
+def test_runs_and_gaps_across_blocks(spark):
+    from pagewise.operators import groups as g
+
+    nums = [1, 2, 3, 4, 5, 6, 7, 8, 9, 12, 13, 16, 17, 18, 19, 20, 21, 40, 43, 44]
+    df = spark.createDataFrame([("f", n) for n in nums] + [("f", 3), ("g", 2)], "path string, page_number int")
+    runs = {(r.first, r.last, r.size) for r in g.consecutive_runs(df.distinct(), ["path"], "page_number", block=4).filter("path = 'f'").collect()}
+    assert runs == {(1, 9, 9), (12, 13, 2), (16, 21, 6), (40, 40, 1), (43, 44, 2)}
+    gaps = {(r.path, r.page_number) for r in g.page_numbering_gaps(df, block=4).collect()}
+    assert gaps == {("f", m) for m in range(1, 44) if m not in nums} | {("g", 1)}
