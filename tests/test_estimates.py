@@ -118,3 +118,23 @@ def test_orphans(spark, root):
     calls = {r["call_id"]: r for r in brute.load(root, "model_replies")}
     want = {cid for cid, r in calls.items() if (r["path"], r["page_number"]) not in existing}
     assert {r.call_id for r in files.orphan_replies(spark, root).collect()} == want
+
+
+def test_reingest_keeps_latest_versions(spark, root):
+    rows = brute.load(root, "pdf_files")
+    latest = {}
+    for r in rows:
+        if r["path"] not in latest or r["modificationTime"] > latest[r["path"]]["modificationTime"]:
+            latest[r["path"]] = r
+    want = {}
+    for path, r in latest.items():
+        name = path.rsplit("/", 1)[-1]
+        data = bytes(r["content"])
+        if not name.lower().endswith(".pdf") or name.startswith(("_", ".")) or r["length"] == 0:
+            continue
+        if intake._check(data)[0] not in ("ok", "zero_pages"):
+            continue
+        for i, text in enumerate(pdf.page_texts(data), start=1):
+            want[(path, i)] = (r["modificationTime"], text)
+    got = {(x.path, x.page_number): (x.modificationTime, x.content) for x in files.reingest_rewritten_files(spark, root).collect()}
+    assert got == want

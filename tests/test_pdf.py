@@ -81,3 +81,27 @@ def test_read_folder_and_write(spark):
     back = {(r.path[len(out):], r.page_number): r.content for r in docs.text_layer(listed).collect()}
     assert back == {("/in/a b.pdf", 1): "one\ntwo", ("/in/a b.pdf", 2): "three", ("/in/sub/c.pdf", 1): "x"}
     assert os.path.exists(os.path.join(out, "in", "sub", "c.pdf"))
+
+
+def test_merge_replaces_rewritten_files(spark):
+    import datetime as dt
+    import uuid
+
+    from pagewise.operators.merge import merge_file_pages
+
+    name = "pages_" + uuid.uuid4().hex[:8]
+    t0 = dt.datetime(2026, 1, 1)
+    v1 = pdf.write_pdf([["a1"], ["a2"], ["a3"]])
+    v2 = pdf.write_pdf([["a1 new"]])
+    b = pdf.write_pdf([["b1"]])
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    first = spark.createDataFrame([("/x/a.pdf", t0, len(v1), bytearray(v1)), ("/x/b.pdf", t0, len(b), bytearray(b))], schema)
+    assert merge_file_pages(None, first, name).count() == 4
+    second = spark.createDataFrame(
+        [("/x/a.pdf", t0 + dt.timedelta(days=1), len(v2), bytearray(v2)), ("/x/b.pdf", t0 - dt.timedelta(days=1), 3, bytearray(b"old"))],
+        schema,
+    )
+    got = {(r.path, r.page_number): r.content for r in merge_file_pages(None, second, name).collect()}
+    assert got == {("/x/a.pdf", 1): "a1 new", ("/x/b.pdf", 1): "b1"}
+    again = {(r.path, r.page_number): r.content for r in merge_file_pages(None, second, name).collect()}
+    assert again == got
