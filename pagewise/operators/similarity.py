@@ -421,13 +421,13 @@ def best_matches(
     return acc
 
 
-def _best_by_bound(pairs: DataFrame, left: DataFrame, right: DataFrame, li: NameIndex, ri: NameIndex, first: int = 16) -> DataFrame:
-    """Exact best match per left id, scoring candidates in falling order of their upper bound.
+def _best_by_bound(pairs: DataFrame, left: DataFrame, right: DataFrame, li: NameIndex, ri: NameIndex, first: int = 32) -> DataFrame:
+    """Exact best match per left id, scoring only candidates whose upper bound can win.
 
-    After scoring each id's top ``k`` candidates, the id is done once the
-    next candidate's bound is below the best score found: nothing further
-    down can reach it, so ties cannot either.  Otherwise ``k`` grows
-    fourfold for the ids still open.
+    Round one scores each id's ``first`` candidates of highest bound; the best
+    score found is a floor.  Round two scores the remaining candidates whose
+    bound reaches that floor (equal bounds included, for the tie rule).  No
+    other candidate can reach the best score, so the result is exact.
     """
     cols = ["n", "tsn", "dsn", "r", "s", "d", "toks"]
     lf = li.features.select(F.col("id").alias("lid"), F.struct(*cols).alias("a"))
@@ -436,29 +436,16 @@ def _best_by_bound(pairs: DataFrame, left: DataFrame, right: DataFrame, li: Name
     ranked = cut_lineage(
         pairs.join(lf, "lid").join(rf, "rid").select("lid", "rid", upper_bound().alias("ub")).withColumn("rk", F.row_number().over(w))
     )
-    open_ids = ranked.select("lid").distinct()
-    done_parts = []
-    best_so_far = None
-    lo, hi = 0, first
-    while True:
-        batch = ranked.filter((F.col("rk") > lo) & (F.col("rk") <= hi)).join(open_ids, "lid", "left_semi")
-        scored = scored_pairs(batch.select("lid", "rid"), left, right).select(
-            "lid", F.struct("score", (-F.col("rid")).alias("neg_rid")).alias("b")
-        )
-        if best_so_far is not None:
-            scored = scored.unionByName(best_so_far.join(open_ids, "lid", "left_semi"))
-        best_so_far = cut_lineage(scored.groupBy("lid").agg(F.max("b").alias("b")))
-        nxt = ranked.filter(F.col("rk") == hi + 1).select("lid", F.col("ub").alias("next_ub"))
-        status = best_so_far.join(nxt, "lid", "left").withColumn(
-            "done", F.col("next_ub").isNull() | (F.col("next_ub") < F.col("b.score"))
+
+    def best_of(cands: DataFrame) -> DataFrame:
+        return (
+            scored_pairs(cands.select("lid", "rid"), left, right)
+            .groupBy("lid")
+            .agg(F.max(F.struct("score", (-F.col("rid")).alias("neg_rid"))).alias("b"))
         )
-        status = cut_lineage(status)
-        done_parts.append(status.filter("done").select("lid", (-F.col("b.neg_rid")).alias("rid"), F.col("b.score").alias("score")))
-        open_ids = cut_lineage(status.filter(~F.col("done")).select("lid"))
-        if open_ids.isEmpty():
-            break
-        lo, hi = hi, hi * 4
-    acc = done_parts[0]
-    for d in done_parts[1:]:
-        acc = acc.unionByName(d)
-    return acc
+
+    head = cut_lineage(best_of(ranked.filter(F.col("rk") <= first)))
+    floor = head.select("lid", F.col("b.score").alias("floor"))
+    tail = ranked.filter(F.col("rk") > first).join(floor, "lid").filter(F.col("ub") >= F.col("floor"))
+    both = head.unionByName(best_of(tail)).groupBy("lid").agg(F.max("b").alias("b"))
+    return both.select("lid", (-F.col("b.neg_rid")).alias("rid"), F.col("b.score").alias("score"))
