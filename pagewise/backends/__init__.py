@@ -66,9 +66,12 @@ def png_text(image: bytes) -> str | None:
 class TextLayerRenderer:
     """Test renderer: a blank raster of the page's size at ``dpi``, carrying its text layer."""
 
-    def pages(self, data: bytes, dpi: int = 300):
+    def pages(self, data: bytes, dpi: int = 300, first: int = 1, last: int | None = None):
+        """``(page_number, image)`` for pages ``first``..``last`` (all by default)."""
         objs, page_nums = pdf.page_tree(data)
         for i, num in enumerate(page_nums, start=1):
+            if i < first or (last is not None and i > last):
+                continue
             w, h = pdf.media_box(objs, num)
             text = "\n".join(pdf.shown_lines(pdf.page_contents(data, objs, num)))
             yield i, blank_png(round(w * dpi / 72.0), round(h * dpi / 72.0), text)
@@ -77,12 +80,13 @@ class TextLayerRenderer:
 class PyMuPdfRenderer:
     """Renders with PyMuPDF; needs the library on every executor."""
 
-    def pages(self, data: bytes, dpi: int = 300):
+    def pages(self, data: bytes, dpi: int = 300, first: int = 1, last: int | None = None):
         import fitz
 
         with fitz.open(stream=data, filetype="pdf") as doc:
-            for i, page in enumerate(doc, start=1):
-                yield i, page.get_pixmap(dpi=dpi).tobytes("png")
+            end = len(doc) if last is None else min(last, len(doc))
+            for i in range(first, end + 1):
+                yield i, doc.load_page(i - 1).get_pixmap(dpi=dpi).tobytes("png")
 
 
 class TextChunkOcr:

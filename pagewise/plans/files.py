@@ -139,11 +139,10 @@ def ingest(files: DataFrame, renderer=None, ocr=None, model=None) -> tuple[DataF
     page; both results are materialised before they are used, so a retried
     or repeated action does not call the backends again.
     """
-    checked = cut_lineage(files.withColumn("c", intake.check_pdf(F.col("content"))).drop("content").join(
-        files.select("path", "content"), "path"
-    ))
-    good = checked.filter(F.col("c.status").isin(*READABLE)).select("path", "content")
-    bad = checked.filter(~F.col("c.status").isin(*READABLE)).select("path", F.col("c.error").alias("error"))
+    status = cut_lineage(files.select("path", intake.check_pdf(F.col("content")).alias("c")))
+    readable_paths = status.filter(F.col("c.status").isin(*READABLE)).select("path")
+    good = files.join(readable_paths, "path", "left_semi").select("path", "content")
+    bad = status.filter(~F.col("c.status").isin(*READABLE)).select("path", F.col("c.error").alias("error"))
     texts = cut_lineage(docs.pdf_to_text(good, renderer, ocr))
     prompts = texts.select("path", "page_number", build_prompt(F.col("content")).alias("prompt"))
     replies = cut_lineage(docs.call_model(prompts, model))

@@ -67,6 +67,9 @@ def test_render_recognise_each_page_once(spark):
     assert (w, h) == (round(595.28 * 300 / 72), round(841.89 * 300 / 72))
     texts = {r.page_number: r.content for r in docs.pdf_to_text(files).collect()}
     assert texts == {1: "p1", 2: "p2 (x)", 3: "p3"}
+    split = docs.pdf_to_text(files, per_task=2).collect()
+    assert sorted(r.page_number for r in split) == [1, 2, 3]
+    assert sorted(r.page_number for r in docs.render_pages(files, per_task=1).collect()) == [1, 2, 3]
 
 
 def test_read_folder_and_write(spark):
