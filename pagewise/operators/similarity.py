@@ -155,107 +155,86 @@ def _apart_1_5(a, b):
     return F.lit(2) * F.greatest(a, b) >= F.lit(3) * F.least(a, b)
 
 
-def _pairs(a: DataFrame, b: DataFrame, on: list[str], cond=None) -> DataFrame:
-    a = a.withColumnRenamed("id", "lid").withColumnRenamed("n", "ln")
-    b = b.withColumnRenamed("id", "rid").withColumnRenamed("n", "rn")
-    joined = a.join(b, on)
-    if cond is not None:
-        joined = joined.filter(cond)
-    return joined.select("lid", "rid")
+def _side_rows(index: NameIndex, theta: float, left: bool) -> DataFrame:
+    """Join keys of one side for every candidate rule at ``theta``.
 
-
-def candidate_pairs(left: NameIndex, right: NameIndex, theta: float, split: bool = False):
-    """Distinct ``(lid, rid)`` pairs holding every pair whose weighted score is >= ``theta``.
-
-    With ``split`` the separate joins are returned as a list instead.
+    Columns: kind, role, k1 (element or token), k2 (a length, or 0), id, n, v.
+    Symmetric rules (prefix meets prefix) use role 's'.  Asymmetric rules pair
+    a probe on one side with an index on the other: role 'p' is left probe
+    with right index, role 'i' is left index with right probe.
     """
     t = theta / 100.0
-    out = []
-    le, re_ = left.elements, right.elements
-
-    def el(df, view=None, grp=None, t_pref=None, extra=()):
-        cond = F.lit(True)
-        if view is not None:
-            cond = cond & (F.col("view") == view)
-        if grp is not None:
-            cond = cond & (F.col("grp") == grp)
-        if t_pref is not None:
-            cond = cond & (F.col("pos") <= _prefix_len(F.col("vlen"), t_pref))
-        return df.filter(cond).select("id", "n", "elem", "vlen", *extra)
-
-    # ratio: symmetric prefix filter on raw characters.
-    a = el(le, view="R", t_pref=t)
-    b = el(re_, view="R", t_pref=t)
-    lengths_ok = F.lit(2) * F.least("ln", "rn") >= F.lit(t) * (F.col("ln") + F.col("rn")) - F.lit(_EPS)
-    out.append(_pairs(a.drop("vlen"), b.drop("vlen"), ["elem"], lengths_ok))
-    if theta <= 0:
-        return out if split else _distinct(out)
+    el, tk = index.elements, index.tokens
+    probe_role, index_role = ("p", "i") if left else ("i", "p")
+    parts = []
+
+    def rows(df, kind, role, k1, k2=F.lit(0), v=F.lit(0)):
+        return df.select(
+            F.lit(kind).alias("kind"), F.lit(role).alias("role"), k1.alias("k1"), k2.cast("int").alias("k2"),
+            "id", "n", v.cast("int").alias("v"),
+        )
 
+    def prefix(df, tt):
+        return df.filter(F.col("pos") <= _prefix_len(F.col("vlen"), tt))
+
+    raw = el.filter(F.col("view") == "R")
+    parts.append(rows(prefix(raw, t), "R", "s", F.col("elem")))
+    if theta <= 0:
+        return parts[0]
     t2 = t / 0.95
     if t2 <= 1.0:
-        # token sort and token set without shared part: prefix filter on token-sorted strings.
-        a = el(le, grp="S", t_pref=t2).drop("vlen")
-        b = el(re_, grp="S", t_pref=t2).drop("vlen")
-        out.append(_pairs(a, b, ["elem"], _within_1_5(F.col("ln"), F.col("rn"))))
-        # token set with a shared part carrying most of one name.
+        parts.append(rows(prefix(el.filter(F.col("grp") == "S"), t2), "S", "s", F.col("elem")))
         beta = t2 / (2.0 - t2)
-        probe_cond = F.col("sw") >= F.lit(beta) * F.col("dsn") + F.lit(1.0 - _EPS)
-        lp = left.tokens.filter(probe_cond).select("id", "n", "token")
-        rp = right.tokens.filter(probe_cond).select("id", "n", "token")
-        li = left.tokens.select("id", "n", "token")
-        ri = right.tokens.select("id", "n", "token")
-        out.append(_pairs(lp, ri, ["token"], _within_1_5(F.col("ln"), F.col("rn"))))
-        out.append(_pairs(li, rp, ["token"], _within_1_5(F.col("ln"), F.col("rn"))))
-
+        probes = tk.filter(F.col("sw") >= F.lit(beta) * F.col("dsn") + F.lit(1.0 - _EPS))
+        parts.append(rows(probes, "T", probe_role, F.col("token")))
+        parts.append(rows(tk, "T", index_role, F.col("token")))
     t4 = t / 0.9
     if t4 <= 1.0:
-        # partial: the shorter raw name's rarest characters must occur in the longer one.
-        lp = el(le, view="R", t_pref=t4).drop("vlen")
-        rp = el(re_, view="R", t_pref=t4).drop("vlen")
-        li = el(le, view="R").drop("vlen")
-        ri = el(re_, view="R").drop("vlen")
-        out.append(_pairs(lp, ri, ["elem"], F.lit(2) * F.col("rn") >= F.lit(3) * F.col("ln")))
-        out.append(_pairs(li, rp, ["elem"], F.lit(2) * F.col("ln") >= F.lit(3) * F.col("rn")))
-
+        parts.append(rows(prefix(raw, t4), "P", probe_role, F.col("elem")))
+        parts.append(rows(raw, "P", index_role, F.col("elem")))
     t5 = t / (0.95 * 0.9)
     if t5 <= 1.0:
-        # partial token without a shared token: containment between token-sorted strings.
-        lp = el(le, view="S", t_pref=t5).withColumnRenamed("vlen", "lv")
-        rp = el(re_, view="S", t_pref=t5).withColumnRenamed("vlen", "rv")
-        li = el(le, view="S").withColumnRenamed("vlen", "lv")
-        ri = el(re_, view="S").withColumnRenamed("vlen", "rv")
-        apart = _apart_1_5(F.col("ln"), F.col("rn"))
-        out.append(_pairs(lp, ri, ["elem"], apart & (F.col("rv") >= F.col("lv"))).select("lid", "rid"))
-        out.append(_pairs(li, rp, ["elem"], apart & (F.col("lv") >= F.col("rv"))).select("lid", "rid"))
-
+        ts = el.filter(F.col("view") == "S")
+        parts.append(rows(prefix(ts, t5), "Q", probe_role, F.col("elem"), v=F.col("vlen")))
+        parts.append(rows(ts, "Q", index_role, F.col("elem"), v=F.col("vlen")))
     if theta <= 95.0 * 0.9:
-        # partial token with a shared token: every pair 1.5x-8x apart in length is a result
-        # (1.5x and more when theta <= 57).  Join on (token, shorter length).
-        out.append(_shared_token_pairs(left.tokens, right.tokens, unbounded=theta <= 95.0 * 0.6))
-        out.append(_shared_token_pairs(right.tokens, left.tokens, unbounded=theta <= 95.0 * 0.6).select(
-            F.col("rid").alias("lid"), F.col("lid").alias("rid")
-        ))
-    return out if split else _distinct(out)
-
-
-def _shared_token_pairs(short_side: DataFrame, long_side: DataFrame, unbounded: bool) -> DataFrame:
-    """Pairs sharing a token where the ``long_side`` name is 1.5x to 8x as long (or more)."""
-    low = F.lit(1) if unbounded else F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(8)))
-    high = F.floor(F.col("n") * F.lit(2) / F.lit(3))
-    longs = (
-        long_side.select("id", "n", "token")
-        .filter(high >= low)
-        .select(F.col("id").alias("rid"), "token", F.explode(F.sequence(low.cast("int"), high.cast("int"))).alias("sn"))
-    )
-    shorts = short_side.select(F.col("id").alias("lid"), "token", F.col("n").alias("sn"))
-    return shorts.join(longs, ["token", "sn"]).select("lid", "rid")
+        unbounded = theta <= 95.0 * 0.6
+        low = F.lit(1) if unbounded else F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(8)))
+        high = F.floor(F.col("n") * F.lit(2) / F.lit(3))
+        longs = tk.filter(high >= low).withColumn("sn", F.explode(F.sequence(low.cast("int"), high.cast("int"))))
+        parts.append(rows(tk, "K", probe_role, F.col("token"), F.col("n")))
+        parts.append(rows(longs, "K", index_role, F.col("token"), F.col("sn")))
+    acc = parts[0]
+    for part in parts[1:]:
+        acc = acc.unionByName(part)
+    return acc
 
 
-def _distinct(parts: list[DataFrame]) -> DataFrame:
-    acc = parts[0]
-    for p in parts[1:]:
-        acc = acc.unionByName(p)
-    return acc.distinct()
+def candidate_pairs(left: NameIndex, right: NameIndex, theta: float) -> DataFrame:
+    """Distinct ``(lid, rid)`` pairs holding every pair whose weighted score is >= ``theta``.
+
+    All rules are answered by one equi-join on (rule, role, key), followed by
+    each rule's length condition.
+    """
+    t = theta / 100.0
+    a = _side_rows(left, theta, True).withColumnRenamed("id", "lid").withColumnRenamed("n", "ln").withColumnRenamed("v", "lv")
+    b = _side_rows(right, theta, False).withColumnRenamed("id", "rid").withColumnRenamed("n", "rn").withColumnRenamed("v", "rv")
+    ln, rn, lv, rv = F.col("ln"), F.col("rn"), F.col("lv"), F.col("rv")
+    kind, role = F.col("kind"), F.col("role")
+    within = _within_1_5(ln, rn)
+    apart = _apart_1_5(ln, rn)
+    ok = (
+        F.when(kind == "R", F.lit(2) * F.least(ln, rn) >= F.lit(t) * (ln + rn) - F.lit(_EPS))
+        .when(kind == "S", within)
+        .when(kind == "T", within)
+        .when((kind == "P") & (role == "p"), F.lit(2) * rn >= F.lit(3) * ln)
+        .when(kind == "P", F.lit(2) * ln >= F.lit(3) * rn)
+        .when((kind == "Q") & (role == "p"), apart & (rv >= lv))
+        .when(kind == "Q", apart & (lv >= rv))
+        .when(kind == "K", F.lit(True))
+        .otherwise(F.lit(False))
+    )
+    return a.join(b, ["kind", "role", "k1", "k2"]).filter(ok).select("lid", "rid").distinct()
 
 
 def _overlap(x, y):
@@ -348,9 +327,13 @@ def _unsided(c: str):
 
 def joint_index(left: DataFrame, right: DataFrame) -> tuple[NameIndex, NameIndex, DataFrame, DataFrame]:
     """Index two name tables with one rarity order; returns both indexes and the encoded tables."""
-    l2, r2 = _sided(left, 0), _sided(right, 1)
+    l2, r2 = cut_lineage(_sided(left, 0)), cut_lineage(_sided(right, 1))
     index = build_index(l2.unionByName(r2))
-    return index.restrict(l2.select("id")), index.restrict(r2.select("id")), l2, r2
+    return _materialised(index.restrict(l2.select("id"))), _materialised(index.restrict(r2.select("id"))), l2, r2
+
+
+def _materialised(index: NameIndex) -> NameIndex:
+    return NameIndex(cut_lineage(index.elements), cut_lineage(index.tokens), cut_lineage(index.features))
 
 
 def cross_similar_pairs(left: DataFrame, right: DataFrame, theta: float = 85.0) -> DataFrame:
@@ -371,9 +354,9 @@ def best_cross(left: DataFrame, right: DataFrame, levels=None) -> DataFrame:
     return best.select(_unsided("lid").alias("lid"), _unsided("rid").alias("rid"), "score")
 
 
-# Descending score levels for best-match search; the last one (0) pairs every
-# two names that share any character, so it is only run for names still open.
-BEST_LEVELS = (85.0, 60.0, 0.0)
+# Score levels for best-match search: names without a match at 85 are finished by
+# the bound-ordered search over every name sharing a character with them.
+BEST_LEVELS = (85.0, 0.0)
 
 
 def best_matches(
