@@ -178,7 +178,7 @@ def orphan_replies(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, input tables registered as views under their names).
+# SQL statements of these results (DuckDB, input tables registered as views under their names).
 
 _CURRENT_FILES = """
   SELECT DISTINCT f.* FROM pdf_files f

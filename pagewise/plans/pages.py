@@ -104,7 +104,7 @@ def file_page_stats(spark: SparkSession, root: str) -> DataFrame:
     return groups.file_page_stats(pages.current_ocr_pages(tables.ocr_pages(spark, root)))
 
 
-# Reference SQL (DuckDB, input tables registered as views under their names),
+# SQL statements of these results (DuckDB, input tables registered as views under their names),
 # used by the tests to check the jobs above.
 
 CURRENT_OCR_PAGES_SQL = """

@@ -71,7 +71,7 @@ def person_document_index(spark: SparkSession, root: str) -> DataFrame:
     return reg.person_document_index(reg.match_registry_people(w.pages, w.registry_best))
 
 
-# Reference SQL (DuckDB, input tables registered as views under their names).
+# SQL statements of these results (DuckDB, input tables registered as views under their names).
 
 _EVENTS = """
   SELECT person_id, updated_at AS t, 0 AS kind, CAST(NULL AS BIGINT) AS change_id, CAST(NULL AS VARCHAR) AS op,

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import duckdb
 
-from tests.reply_reference import parse
+from tests.reply_reading import parse
 
 
 def load(root: str, name: str) -> list[dict]:

@@ -12,7 +12,7 @@ from pagewise.operators import intake
 from pagewise.plans import approx, files
 from tests import brute
 from tests.conftest import data_dir
-from tests.reply_reference import parse
+from tests.reply_reading import parse
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

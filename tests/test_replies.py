@@ -1,4 +1,4 @@
-"""Reply parsing: table cases, the reference reading on all logged replies, custom fields."""
+"""Reply parsing: table cases, a direct reading of all logged replies, custom fields."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pagewise.plans.pages import CUSTOM_FIELDS
 from pagewise.plans import pages
 from tests import brute
 from tests.conftest import data_dir
-from tests.reply_reference import lenient_text, parse
+from tests.reply_reading import lenient_text, parse
 
 # Made-up model replies covering the reading rules, with (fields, corrupt).
 CASES = [
