@@ -147,9 +147,9 @@ WITH current AS (
 )
 SELECT path,
        count(*) AS pages,
-       coalesce(sum(length(content)), 0) AS chars,
+       CAST(coalesce(sum(length(content)), 0) AS BIGINT) AS chars,
        count(*) FILTER (WHERE content IS NULL OR regexp_full_match(content, '\\s*')) AS blank_pages,
-       coalesce(max((SELECT max(length(x)) FROM unnest(string_split(content, chr(10))) AS t(x))), 0) AS longest_line,
+       CAST(coalesce(max((SELECT max(length(x)) FROM unnest(string_split(content, chr(10))) AS t(x))), 0) AS BIGINT) AS longest_line,
        avg(confidence) AS mean_confidence
 FROM current GROUP BY path
 """
