@@ -85,7 +85,13 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="pagewise-py-")
+    shared = shared_dir(spark)
+    if "://" in shared and not shared.startswith("file:"):
+        # Spark copies the archive from the driver to every executor.
+        out_dir = tempfile.mkdtemp(prefix="pagewise-py-")
+    else:
+        out_dir = os.path.join(shared.replace("file:", ""), f"py-{uuid.uuid4().hex[:12]}")
+        os.makedirs(out_dir, exist_ok=True)
     archive = os.path.join(out_dir, "pagewise.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _dirs, files in os.walk(pkg_dir):
