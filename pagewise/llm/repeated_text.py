@@ -67,6 +67,7 @@ def repeated_spans(rows: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     found = saved(rows.select("doc", "row", "text").mapInArrow(_unit_rows, fields), "passages-units")
     rank = F.struct(F.col("doc").isNull().alias("none"), "doc", "row", "unit")
     first = found.groupBy("digest").agg(F.min(rank).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest", "first")
+    first = saved(first, "passages-first")  # as a table, so that Spark can split a frequent unit's rows among tasks
     again = found.join(first, "digest").filter((F.col("row") != F.col("first.row")) | (F.col("unit") != F.col("first.unit")))
     # Units in a row keep the same distance to their rank among the repeated ones.
     inside = Window.partitionBy("row").orderBy("unit")
