@@ -111,13 +111,13 @@ def usual_ranges(counted: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return sketches.select("lang", "source", *limits)
 
 
-def judge(counted: DataFrame) -> DataFrame:
-    """``counted`` with ``base_failed`` and ``kept``.
+def judge(counted: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+    """``counted`` with ``base_failed`` and ``kept``, by ``ranges`` or by its own usual ranges.
 
     ``counted`` has ``lang``, ``source`` and ``COUNTS``; null languages and
     sources are groups of their own.
     """
-    ranges = saved(usual_ranges(counted), "quality-ranges")
+    ranges = saved(usual_ranges(counted) if ranges is None else ranges, "quality-ranges")
     ranges = ranges.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *ranges.columns[2:])
     joined = counted.join(ranges, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
     usual = F.lit(True)
@@ -137,10 +137,8 @@ def count_documents(docs: DataFrame, text_column: str, lang_column: str, source_
 
 def keep_good(docs: DataFrame, text_column: str, lang_column: str, source_column: str) -> DataFrame:
     """The rows of ``docs`` that pass, with the same columns; repeated rows are judged one by one."""
-    mark = free_name(docs, "counts_of_text")
-    rows = saved(docs.withColumn(mark, text_measures(docs[text_column])), "quality-documents")
+    # Counting twice is cheaper than a second copy of all texts.
+    groups = [docs[lang_column].alias("lang"), docs[source_column].alias("source"), text_measures(docs[text_column]).alias("m")]
     own = free_name(docs, "the_row")
-    counted = rows.select(
-        rows[lang_column].alias("lang"), rows[source_column].alias("source"), F.col(f"{mark}.*"), F.struct(*[rows[c] for c in docs.columns]).alias(own)
-    )
-    return judge(counted).filter("kept").select(f"{own}.*")
+    counted = docs.select(*groups, F.struct(*[docs[c] for c in docs.columns]).alias(own)).select("lang", "source", "m.*", own)
+    return judge(counted, usual_ranges(docs.select(*groups).select("lang", "source", "m.*"))).filter("kept").select(f"{own}.*")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagewise.llm.saved import free_name, saved, with_row_ids
+from pagewise.llm.saved import free_name, saved
 from pagewise.llm.spans import replace_spans
 
 LEAST_WORDS = 25
@@ -58,8 +58,9 @@ def _unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_spans(rows: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``doc, row, start, end, words, first_doc`` of each passage to remove.
 
-    ``rows`` has ``doc`` (long; smaller is earlier, null last), ``row`` (a
-    unique long) and ``text``.  ``first_doc`` is the smallest document that the
+    ``rows`` has ``doc`` (long; smaller is earlier, null last), ``row`` (a long
+    that tells texts of one ``doc`` apart) and ``text``.  Rows equal in both are
+    one document.  ``first_doc`` is the smallest document that the
     passage's units were kept in.  Offsets count code points of the text; the
     end is exclusive.  Copies inside one document count as well.
     """
@@ -68,15 +69,17 @@ def repeated_spans(rows: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     rank = F.struct(F.col("doc").isNull().alias("none"), "doc", "row", "unit")
     first = found.groupBy("digest").agg(F.min(rank).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest", "first")
     first = saved(first, "passages-first")  # as a table, so that Spark can split a frequent unit's rows among tasks
-    again = found.join(first, "digest").filter((F.col("row") != F.col("first.row")) | (F.col("unit") != F.col("first.unit")))
+    again = found.join(first, "digest").filter(
+        ~F.struct("doc", "row", "unit").eqNullSafe(F.struct("first.doc", "first.row", "first.unit"))
+    )
     # Units in a row keep the same distance to their rank among the repeated ones.
-    inside = Window.partitionBy("row").orderBy("unit")
-    runs = again.select("doc", "row", "unit", "start", "end", "words", F.col("first.doc").alias("first_doc")).withColumn(
+    inside = Window.partitionBy("doc", "row").orderBy("unit")
+    runs = again.select("doc", "row", "unit", "start", "end", "words", F.col("first.doc").alias("first_doc")).distinct().withColumn(
         "run", F.col("unit") - F.row_number().over(inside)
     )
     return (
-        runs.groupBy("row", "run")
-        .agg(F.min("doc").alias("doc"), F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"), F.min("first_doc").alias("first_doc"))
+        runs.groupBy("doc", "row", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"), F.min("first_doc").alias("first_doc"))
         .filter(F.col("words") >= least_words)
         .select("doc", "row", "start", "end", "words", "first_doc")
     )
@@ -84,7 +87,7 @@ def repeated_spans(rows: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
 def find_repeated_passages(docs: DataFrame, id_column: str, text_column: str, least_words: int = LEAST_WORDS) -> DataFrame:
     """``doc_id, start, end, words, first_doc_id`` of each passage that an earlier document has."""
-    rows = docs.select(docs[id_column].cast("long").alias("doc"), F.monotonically_increasing_id().alias("row"), docs[text_column].alias("text"))
+    rows = docs.select(docs[id_column].cast("long").alias("doc"), F.xxhash64(docs[text_column]).alias("row"), docs[text_column].alias("text"))
     return repeated_spans(rows, least_words).select(
         F.col("doc").alias("doc_id"), F.col("start").cast("long"), F.col("end").cast("long"), "words", F.col("first_doc").alias("first_doc_id")
     )
@@ -92,10 +95,13 @@ def find_repeated_passages(docs: DataFrame, id_column: str, text_column: str, le
 
 def remove_repeated_passages(docs: DataFrame, id_column: str, text_column: str, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with such passages cut out of the text; all rows and other columns stay, in the same order of columns."""
-    row, cuts = free_name(docs, "row_number_in_table"), free_name(docs, "passages_to_cut")
-    kept = with_row_ids(docs, row, "passages-documents")
-    spans = repeated_spans(kept.select(kept[id_column].cast("long").alias("doc"), F.col(row).alias("row"), kept[text_column].alias("text")), least_words)
-    per_row = saved(spans.groupBy(F.col("row").alias(row)).agg(F.array_sort(F.collect_list(F.struct("start", "end", F.lit("").alias("fill")))).alias(cuts)), "passages-cuts")
-    joined = kept.join(per_row, row, "left")
+    cuts = free_name(docs, "passages_to_cut")
+    doc, row = docs[id_column].cast("long"), F.xxhash64(docs[text_column])
+    spans = repeated_spans(docs.select(doc.alias("doc"), row.alias("row"), docs[text_column].alias("text")), least_words)
+    of_doc, of_row = free_name(docs, "cut_document"), free_name(docs, "cut_text")
+    per_row = spans.groupBy(F.col("doc").alias(of_doc), F.col("row").alias(of_row)).agg(
+        F.array_sort(F.collect_list(F.struct("start", "end", F.lit("").alias("fill")))).alias(cuts)
+    )
+    joined = docs.join(saved(per_row, "passages-cuts"), doc.eqNullSafe(F.col(of_doc)) & (row == F.col(of_row)), "left")
     clean = replace_spans(joined[text_column], F.col(cuts))
     return joined.select(*[clean.alias(c) if c == text_column else joined[c] for c in docs.columns])
