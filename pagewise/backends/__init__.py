@@ -96,6 +96,10 @@ class TextChunkOcr:
         return png_text(image)
 
 
+class RecognitionError(Exception):
+    """A page image that a recogniser cannot read; the page gets a null text.  Any other error ends the job."""
+
+
 class TesseractOcr:
     """Recognises with Tesseract at default settings; needs pytesseract and Pillow."""
 
@@ -105,7 +109,12 @@ class TesseractOcr:
         import pytesseract
         from PIL import Image
 
-        return pytesseract.image_to_string(Image.open(io.BytesIO(image)))
+        try:
+            return pytesseract.image_to_string(Image.open(io.BytesIO(image)))
+        except pytesseract.TesseractNotFoundError:
+            raise
+        except (pytesseract.TesseractError, OSError) as error:
+            raise RecognitionError(str(error)) from error
 
 
 class RuleModel:

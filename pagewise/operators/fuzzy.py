@@ -86,7 +86,7 @@ def attach_fuzzy_matches(pages: DataFrame, fmap: DataFrame) -> DataFrame:
     return pages.join(m, "extract", "left").select("extract", "path", "page_number", "content", "fuzzy_match")
 
 
-def resolve_chains(fmap: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_chains(fmap: DataFrame) -> DataFrame:
     """``seen_rank, root_rank, hops`` by pointer jumping: each round doubles the links followed.
 
     Targets always have a lower rank, so chains end; the number of rounds is
@@ -99,7 +99,7 @@ def resolve_chains(fmap: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(F.col("target_rank") == F.col("seen_rank"), 0).otherwise(1).alias("hops"),
         )
     )
-    for _ in range(max_rounds):
+    while True:
         nxt = state.select(F.col("seen_rank").alias("ptr"), F.col("ptr").alias("ptr2"), F.col("hops").alias("hops2"))
         stepped = state.join(nxt, "ptr").select(
             "seen_rank", F.col("ptr2").alias("ptr"), (F.col("hops") + F.col("hops2")).alias("hops"), (F.col("ptr2") != F.col("ptr")).alias("moved")
@@ -191,7 +191,7 @@ def person_timeline(clustered_pages: DataFrame, current: DataFrame) -> DataFrame
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, label``: the least id of each node's component (large-star / small-star rounds).
 
     ``edges`` holds undirected pairs ``(u, v)``.  Each round is two
@@ -200,7 +200,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     e = edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).filter("u != v").distinct()
     e = cut_lineage(e)
-    for _ in range(max_rounds):
+    while True:
         both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
         m = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.join(m, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))

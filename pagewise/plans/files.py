@@ -164,7 +164,7 @@ def reingest_rewritten_files(spark: SparkSession, root: str) -> DataFrame:
     from pagewise.operators.merge import merge_file_pages
 
     versions = listing(spark, root).dropDuplicates(["path", "modificationTime"])
-    return merge_file_pages(None, versions, tables.scoped(root, "text_layer_pages"))
+    return merge_file_pages(versions, tables.scoped(root, "text_layer_pages"))
 
 
 def orphan_replies(spark: SparkSession, root: str) -> DataFrame:

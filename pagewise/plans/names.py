@@ -57,9 +57,16 @@ class NameWork:
     def fmap(self) -> DataFrame:
         return self._get("fmap", lambda: cut_lineage(fuzzy.fuzzy_name_map(self.full, self.best)))
 
+    @property
+    def links(self) -> DataFrame:
+        """The name map as far as names match: enough for chains and merged pages, without the search for weaker matches."""
+        best = F.min(F.struct((-F.col("score")).alias("order"), "candidate_rank")).alias("b")
+        near = lambda: self.pairs.groupBy("seen_rank").agg(best).select("seen_rank", F.col("b.candidate_rank").alias("best_rank"), (-F.col("b.order")).alias("score"))
+        return self._get("links", lambda: cut_lineage(fuzzy.fuzzy_name_map(self.full, near())))
+
     @property
     def roots(self) -> DataFrame:
-        return self._get("roots", lambda: fuzzy.resolve_chains(self.fmap))
+        return self._get("roots", lambda: fuzzy.resolve_chains(self.links))
 
     @property
     def preferred(self) -> DataFrame:
@@ -93,12 +100,12 @@ def fuzzy_name_map(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_fuzzy_matches(spark: SparkSession, root: str) -> DataFrame:
     w = NameWork(spark, root)
-    return fuzzy.attach_fuzzy_matches(w.pages_with_text, w.fmap)
+    return fuzzy.attach_fuzzy_matches(w.pages_with_text, w.links)
 
 
 def resolve_name_chains(spark: SparkSession, root: str) -> DataFrame:
     w = NameWork(spark, root)
-    return fuzzy.name_chains(w.fmap, w.roots)
+    return fuzzy.name_chains(w.links, w.roots)
 
 
 def preferred_spelling(spark: SparkSession, root: str) -> DataFrame:

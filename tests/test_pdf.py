@@ -99,12 +99,12 @@ def test_merge_replaces_rewritten_files(spark):
     b = pdf.write_pdf([["b1"]])
     schema = "path string, modificationTime timestamp, length long, content binary"
     first = spark.createDataFrame([("/x/a.pdf", t0, len(v1), bytearray(v1)), ("/x/b.pdf", t0, len(b), bytearray(b))], schema)
-    assert merge_file_pages(None, first, name).count() == 4
+    assert merge_file_pages(first, name).count() == 4
     second = spark.createDataFrame(
         [("/x/a.pdf", t0 + dt.timedelta(days=1), len(v2), bytearray(v2)), ("/x/b.pdf", t0 - dt.timedelta(days=1), 3, bytearray(b"old"))],
         schema,
     )
-    got = {(r.path, r.page_number): r.content for r in merge_file_pages(None, second, name).collect()}
+    got = {(r.path, r.page_number): r.content for r in merge_file_pages(second, name).collect()}
     assert got == {("/x/a.pdf", 1): "a1 new", ("/x/b.pdf", 1): "b1"}
-    again = {(r.path, r.page_number): r.content for r in merge_file_pages(None, second, name).collect()}
+    again = {(r.path, r.page_number): r.content for r in merge_file_pages(second, name).collect()}
     assert again == got
