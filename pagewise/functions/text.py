@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -68,3 +69,35 @@ def name_key(s: pd.Series) -> pd.Series:
 def search_key(s: pd.Series) -> pd.Series:
     """Search form: accents removed (NFD minus combining marks), lower case, white space runs as one space."""
     return s.map(_search_key, na_action="ignore")
+
+
+#: A run of letters and digits, as Java regexes write it.
+TERM = r"[\p{L}\p{Nd}]+"
+
+
+def _in_word(ch: str) -> bool:
+    category = unicodedata.category(ch)
+    return category[0] == "L" or category == "Nd"
+
+
+def whole_word_starts(text: str, phrase: str) -> Iterator[int]:
+    """Where ``phrase`` occurs in ``text`` with no letter or digit directly before or after it; places may overlap."""
+    at = text.find(phrase) if phrase else -1
+    while at >= 0:
+        end = at + len(phrase)
+        if not (at and _in_word(text[at - 1])) and not (end < len(text) and _in_word(text[end])):
+            yield at
+        at = text.find(phrase, at + 1)
+
+
+@pandas_udf(T.BooleanType())
+def mentions(text: pd.Series, phrase: pd.Series) -> pd.Series:
+    """Whether ``phrase`` occurs in ``text`` as whole words, both in search form; null for a null or empty phrase."""
+    found = [next(whole_word_starts(t or "", p), None) is not None if p else None for t, p in zip(text, phrase)]
+    return pd.Series(found, dtype="object")
+
+
+@pandas_udf(T.ArrayType(T.ArrayType(T.IntegerType())))
+def mention_starts(text: pd.Series, phrases: pd.Series) -> pd.Series:
+    """For each of the ``phrases``, where it occurs in ``text`` as whole words, both in search form."""
+    return pd.Series([[list(whole_word_starts(t, p)) for p in ps] for t, ps in zip(text, phrases)], dtype="object")

@@ -120,9 +120,11 @@ def exact_lookup(page_names: DataFrame, people: DataFrame) -> DataFrame:
     return p.join(r, ["fk", "lk"]).select("path", "page_number", "person_id")
 
 
-def best_registry_match(full: DataFrame, people: DataFrame) -> DataFrame:
+def best_registry_match(full: DataFrame, people: DataFrame, least_score: float = THRESHOLD) -> DataFrame:
     """Per matchable entity: ``extract, seen_rank, score, person_id`` against every registry name.
 
+    ``person_id`` is null below ``least_score``.
+
     Matching runs on distinct normalised names.  Registry names are numbered
     by (least person id holding the name, name), so the search's tie rule --
     least name number -- is the least person id.
@@ -145,7 +147,7 @@ def best_registry_match(full: DataFrame, people: DataFrame) -> DataFrame:
         "extract",
         "seen_rank",
         "score",
-        F.when(F.col("score") >= THRESHOLD, F.col("min_pid")).alias("person_id"),
+        F.when(F.col("score") >= least_score, F.col("min_pid")).alias("person_id"),
     )
 
 

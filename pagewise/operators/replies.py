@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagewise.functions.replies import parse_json_object, parse_reply, parse_reply_lenient
+from pagewise.functions.scoring import weighted_score
 from pagewise.functions.text import day_of, has_text, is_blank
+from pagewise.operators.entities import full_name
 from pagewise.operators.pages import PAGE_KEY
 
 
@@ -148,3 +150,32 @@ def pages_without_person(pages_with_replies: DataFrame) -> DataFrame:
         .otherwise("no_name")
     )
     return pages_with_replies.filter(unnamed).select(*PAGE_KEY, reason.alias("reason"))
+
+
+def compare_endpoints(replies: DataFrame, least_score: float = 85.0) -> DataFrame:
+    """How often two endpoints name the same or a similar person on the pages that both answered.
+
+    ``endpoint_a, endpoint_b, pages, same, similar, agreement``, from each
+    endpoint's latest successful reply per page.  Equal pairs of answers are
+    counted before their names are scored.
+    """
+    latest = F.max(F.struct("requested_at", "call_id", "reply")).alias("latest")
+    answers = replies.filter(F.col("status") == "ok").groupBy(*PAGE_KEY, "endpoint").agg(latest)
+    answers = answers.select(*PAGE_KEY, "endpoint", parse_reply(F.col("latest.reply"))["extract"].alias("extract"))
+    a = answers.withColumnsRenamed({"endpoint": "endpoint_a", "extract": "extract_a"})
+    b = answers.withColumnsRenamed({"endpoint": "endpoint_b", "extract": "extract_b"})
+    both = a.join(b, PAGE_KEY).filter("endpoint_a < endpoint_b")
+    counted = both.groupBy("endpoint_a", "endpoint_b", "extract_a", "extract_b").agg(F.count(F.lit(1)).alias("n"))
+    same = F.col("extract_a").eqNullSafe(F.col("extract_b"))
+    score = weighted_score(full_name(F.col("extract_a")), full_name(F.col("extract_b")))
+    judged = counted.select("endpoint_a", "endpoint_b", "n", same.alias("equal"), score.alias("score"))
+    count_if = lambda cond: F.sum(F.when(cond, F.col("n")).otherwise(0))
+    return (
+        judged.groupBy("endpoint_a", "endpoint_b")
+        .agg(
+            F.sum("n").alias("pages"),
+            count_if(F.col("equal")).alias("same"),
+            count_if(~F.col("equal") & (F.col("score") >= least_score)).alias("similar"),
+        )
+        .withColumn("agreement", (F.col("same") + F.col("similar")) / F.col("pages"))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pagewise.functions.replies import INSTRUCTION
-from pagewise.operators import groups, pages, replies
+from pagewise.operators import groups, pages, replies, search
 from pagewise.sources import tables
 
 # Field list used by the custom-field parsing job.
@@ -75,6 +75,26 @@ def reply_quality_by_endpoint(spark: SparkSession, root: str) -> DataFrame:
     return replies.reply_quality_by_endpoint(tables.model_replies(spark, root))
 
 
+def compare_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    return replies.compare_endpoints(tables.model_replies(spark, root))
+
+
+def ground_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the names that the model gave occur in their pages, to catch invented ones."""
+    return search.ground_extracts(page_table(spark, root))
+
+
+def build_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """Build the full-text index of all pages and save it, replacing the previous one.
+
+    Files hold ranges of terms in order, so a filter on ``term`` skips the
+    files and row groups without it; a frequent term spans several files.
+    """
+    index = search.term_index(current_ocr_pages(spark, root))
+    order = ["term", *pages.PAGE_KEY]
+    return tables.save_table(index.repartitionByRange(*order).sortWithinPartitions(*order), tables.scoped(root, "search_index"))
+
+
 def pages_missing_replies(spark: SparkSession, root: str) -> DataFrame:
     return replies.pages_missing_replies(page_table(spark, root), tables.model_replies(spark, root))
 

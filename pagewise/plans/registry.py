@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pagewise.operators import pages as pg
 from pagewise.operators import registry as reg
+from pagewise.operators import search
 from pagewise.plans.names import NameWork
 from pagewise.session import cut_lineage
 from pagewise.sources import tables
@@ -71,6 +72,11 @@ def person_document_index(spark: SparkSession, root: str) -> DataFrame:
     return reg.person_document_index(reg.match_registry_people(w.pages, w.registry_best))
 
 
+def tag_registry_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Every known person that a page mentions anywhere, not only its main person."""
+    return search.person_mentions(pg.current_ocr_pages(tables.ocr_pages(spark, root)), current_people(spark, root))
+
+
 # SQL statements of these results (DuckDB, input tables registered as views under their names).
 
 _EVENTS = """
