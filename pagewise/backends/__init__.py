@@ -73,7 +73,7 @@ class TextLayerRenderer:
             if i < first or (last is not None and i > last):
                 continue
             w, h = pdf.media_box(objs, num)
-            text = "\n".join(pdf.shown_lines(pdf.page_contents(data, objs, num)))
+            text = pdf.page_text(data, objs, num)
             yield i, blank_png(round(w * dpi / 72.0), round(h * dpi / 72.0), text)
 
 

@@ -1,9 +1,10 @@
 """A small PDF text-layer reader and writer for text-only files.
 
-Reader: finds the objects of a file, walks the page tree from the trailer's
-root and returns each page's shown strings (``Tj``, ``'``, ``"`` and
-``TJ``), one line per string or array, decoded as WinAnsi.  Plain and Flate
-content streams are handled; anything else raises :class:`PdfError`.
+Reader: finds the objects of a file, those in compressed object streams
+included, walks the page tree from the trailer's root and returns each page's
+shown strings (``Tj``, ``'``, ``"`` and ``TJ``), one line per string or array,
+decoded as WinAnsi.  A page whose content stream is neither plain nor Flate, or
+is damaged, has no text (None), unlike a blank one.
 
 Writer: 12-point Helvetica text, one ``Tj`` per line, with optional wrapping
 at the right margin and optional flowing onto new pages.  Characters outside
@@ -15,6 +16,7 @@ Both work on bytes in memory, one file at a time, inside Spark tasks.
 from __future__ import annotations
 
 import re
+import unicodedata
 import zlib
 
 _OBJ = re.compile(rb"(?<![0-9])(\d+)\s+(\d+)\s+obj\b")
@@ -27,12 +29,14 @@ class PdfError(ValueError):
 
 def _objects(data: bytes) -> dict:
     objs: dict = {}
+    places: dict = {}
     for m in _OBJ.finditer(data):
         start = m.end()
         end_obj = data.find(b"endobj", start)
         stream_at = data.find(b"stream", start)
         if end_obj < 0:
             continue
+        places[int(m.group(1))] = start
         if 0 <= stream_at < end_obj:
             head = data[start:stream_at]
             body_start = stream_at + len(b"stream")
@@ -43,9 +47,28 @@ def _objects(data: bytes) -> dict:
             objs[int(m.group(1))] = (head, body_start)
         else:
             objs[int(m.group(1))] = (data[start:end_obj], None)
+    packs = [num for num, (head, body) in objs.items() if body is not None and re.search(rb"/Type\s*/ObjStm\b", head)]
+    for pack in sorted(packs, key=places.__getitem__):
+        for num, body in _packed_objects(data, objs, pack):
+            # Of two objects with one number, the later in the file counts.
+            if places.get(num, -1) < places[pack]:
+                objs[num], places[num] = (body, None), places[pack]
     return objs
 
 
+def _packed_objects(data: bytes, objs: dict, pack: int) -> list[tuple[int, bytes]]:
+    """Numbers and bytes of the objects in an object stream; none if it is damaged."""
+    first = re.search(rb"/First\s+(\d+)", objs[pack][0])
+    try:
+        body = _stream(data, objs, pack)
+        start = int(first.group(1))
+        numbers = [int(x) for x in body[:start].split()]
+    except (AttributeError, KeyError, ValueError):
+        return []
+    offsets = [start + x for x in numbers[1::2]]
+    return [(num, body[a:b]) for num, a, b in zip(numbers[::2], offsets, [*offsets[1:], len(body)])]
+
+
 def _stream(data: bytes, objs: dict, num: int) -> bytes:
     head, body_start = objs[num]
     if body_start is None:
@@ -112,7 +135,9 @@ def page_count(data: bytes) -> int:
 
 def media_box(objs: dict, num: int) -> tuple[float, float]:
     """Width and height in points of a page (inherited boxes are looked up in parents)."""
-    for _ in range(64):
+    seen: set = set()
+    while num in objs and num not in seen:
+        seen.add(num)
         head = objs[num][0]
         m = re.search(rb"/MediaBox\s*\[\s*([-\d.]+)\s+([-\d.]+)\s+([-\d.]+)\s+([-\d.]+)\s*\]", head)
         if m:
@@ -252,12 +277,14 @@ def shown_lines(content: bytes) -> list[str]:
     return lines
 
 
-def page_contents(data: bytes, objs: dict, num: int) -> bytes:
-    """The page's content streams joined; a missing or undecodable stream shows nothing."""
+def page_text(data: bytes, objs: dict, num: int) -> str | None:
+    """The text layer of a page, lines joined by LF; '' for a page without contents, None if they cannot be decoded."""
     try:
-        return _page_contents(data, objs, num)
-    except (KeyError, IndexError, ValueError):
-        return b""
+        return "\n".join(shown_lines(_page_contents(data, objs, num)))
+    except KeyError:  # a reference to an object that the file lacks stands for nothing
+        return ""
+    except ValueError:
+        return None
 
 
 def _page_contents(data: bytes, objs: dict, num: int) -> bytes:
@@ -271,10 +298,10 @@ def _page_contents(data: bytes, objs: dict, num: int) -> bytes:
     return b""
 
 
-def page_texts(data: bytes) -> list[str]:
-    """The text layer of every page, lines joined by LF."""
+def page_texts(data: bytes) -> list[str | None]:
+    """``page_text`` of every page."""
     objs, pages = page_tree(data)
-    return ["\n".join(shown_lines(page_contents(data, objs, p))) for p in pages]
+    return [page_text(data, objs, p) for p in pages]
 
 
 # --- writer -----------------------------------------------------------------
@@ -285,8 +312,13 @@ MARGIN = 10 * PT_PER_MM
 BOTTOM = 15 * PT_PER_MM
 LINE_H = 10 * PT_PER_MM
 FONT_PT = 12
-# Average Helvetica advance width, in thousandths of an em, used to wrap lines.
-AVG_ADVANCE = 556
+# Helvetica's advance widths in thousandths of an em: each width with its characters.
+ADVANCES = {
+    191: "'", 222: "ijl", 260: "|", 278: " !,./:;I[\\]ft", 333: "()-`r", 334: "{}", 355: '"', 389: "*", 469: "^",
+    500: "Jcksvxyz", 556: "#$0123456789?L_abdeghnopqu", 584: "+<=>~", 611: "FTZ", 667: "&ABEKPSVXY",
+    722: "CDHNRUw", 778: "GOQ", 833: "Mm", 889: "%", 944: "W", 1015: "@",
+}
+_ADVANCE = {ch: width for width, chars in ADVANCES.items() for ch in chars}
 
 
 def latin1(s: str) -> str:
@@ -299,27 +331,34 @@ def _escape(s: str) -> bytes:
     return b.replace(b"\\", b"\\\\").replace(b"(", b"\\(").replace(b")", b"\\)").replace(b"\r", b"\\r")
 
 
+def text_width(text: str) -> float:
+    """Width in points; accented letters are as wide as plain ones, other characters count as the widest."""
+    plain = (unicodedata.normalize("NFD", ch)[0] for ch in latin1(text))
+    return sum(_ADVANCE.get(ch, 1015) for ch in plain) * FONT_PT / 1000
+
+
 def wrap_line(line: str, width_pt: float = PAGE_W - 2 * MARGIN) -> list[str]:
-    """Split a line at spaces (or anywhere, for long words) to fit the text width."""
-    per_line = max(1, int(width_pt / (FONT_PT * AVG_ADVANCE / 1000.0)))
-    if len(line) <= per_line:
+    """Split a line at spaces to fit the text width; a word wider than that is cut."""
+    if text_width(line) <= width_pt:
         return [line]
-    out, cur = [], ""
-    for word in line.split(" "):
-        while len(word) > per_line:
-            if cur:
-                out.append(cur)
-                cur = ""
-            out.append(word[:per_line])
-            word = word[per_line:]
-        cand = word if not cur else cur + " " + word
-        if len(cand) > per_line:
+    out, cur, used = [], "", 0.0
+    space = text_width(" ")
+    for i, word in enumerate(line.split(" ")):
+        width = text_width(word)
+        if i and used + space + width <= width_pt:
+            cur, used = f"{cur} {word}", used + space + width
+            continue
+        if i:
             out.append(cur)
-            cur = word
-        else:
-            cur = cand
-    out.append(cur)
-    return out
+        while width > width_pt:
+            n, part = 0, 0.0
+            while part + text_width(word[n]) <= width_pt:
+                part += text_width(word[n])
+                n += 1
+            out.append(word[:n])
+            word, width = word[n:], width - part
+        cur, used = word, width
+    return [*out, cur]
 
 
 def layout(pages: list[list[str]], wrap: bool, overflow: bool) -> list[list[str]]:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zlib
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +39,48 @@ def test_wrapped_flow_keeps_words():
     assert pdf.page_count(data) >= 1
 
 
+def test_wrapped_lines_fit_the_margins():
+    for line in ("WIDE CAPITALS MAKE LONG LINES " * 20, "W" * 500 + " end", "iiii " * 200, "É" * 90, "  two  spaces " * 30):
+        parts = pdf.wrap_line(line)
+        assert all(pdf.text_width(p) <= pdf.PAGE_W - 2 * pdf.MARGIN for p in parts)
+        assert "".join(parts).replace(" ", "") == line.replace(" ", "")
+    assert len(pdf.wrap_line("i" * 150)) == 1
+
+
+def packed_pdf(content: bytes, options: bytes = b"") -> bytes:
+    """A made-up one-page file that keeps its page tree in a compressed object stream."""
+    parts = [b"<< /Type /Catalog /Pages 2 0 R >>", b"<< /Type /Pages /Kids [3 0 R] /Count 1 >>", b"<< /Type /Page /Parent 2 0 R /Contents 5 0 R >>"]
+    offsets = [sum(len(p) + 1 for p in parts[:i]) for i in range(3)]
+    head = b" ".join(b"%d %d" % (i + 1, at) for i, at in enumerate(offsets)) + b"\n"
+    packed = zlib.compress(head + b"\n".join(parts))
+    return (
+        b"%%PDF-1.5\n4 0 obj\n<< /Type /ObjStm /N 3 /First %d /Length %d /Filter /FlateDecode >>\nstream\n" % (len(head), len(packed))
+        + packed
+        + b"\nendstream\nendobj\n5 0 obj\n<< /Length %d %s >>\nstream\n" % (len(content), options)
+        + content
+        + b"\nendstream\nendobj\n6 0 obj\n<< /Type /XRef /Root 1 0 R /Length 0 >>\nstream\n\nendstream\nendobj\n%%EOF\n"
+    )
+
+
+def test_compressed_object_streams():
+    data = packed_pdf(b"BT (packed page) Tj ET")
+    assert intake._check(data)[:2] == ("ok", 1)
+    assert pdf.page_texts(data) == ["packed page"]
+
+
+def test_undecodable_pages_are_not_blank():
+    assert pdf.page_texts(packed_pdf(b"")) == [""]
+    assert pdf.page_texts(packed_pdf(b"???", b"/Filter /LZWDecode")) == [None]
+    assert pdf.page_texts(packed_pdf(b"???", b"/Filter /FlateDecode")) == [None]
+
+
+def test_mixed_files_are_readable(medium):
+    rows = duckdb.sql(f"SELECT content FROM read_parquet('{medium}/scan_files.parquet')").fetchall()
+    statuses = [intake._check(content)[0] for (content,) in rows]
+    ended = [content.startswith(b"%PDF-") and b"%%EOF" in content[-1024:] for (content,) in rows]
+    assert [s == "ok" for s in statuses] == ended and any(ended)
+
+
 def test_check_statuses():
     good = pdf.write_pdf([["a"]])
     empty_tree = pdf.write_pdf([])
