@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pagewise import backends
 from pagewise.functions.replies import build_prompt, parse_reply
 from pagewise.operators import documents as docs
 from pagewise.operators import intake
@@ -68,6 +69,21 @@ def pdf_text_layer(spark: SparkSession, root: str) -> DataFrame:
     return docs.text_layer(readable(spark, root))
 
 
+def ingest_mixed_pdfs(spark: SparkSession, root: str, renderer=None, ocr=None) -> DataFrame:
+    """Page table of files with scanned and digital pages; saved, as are the unreadable files with their errors."""
+    files = tables.read_table(spark, root, "scan_files")
+    checked = files.select("path", intake.check_pdf(F.col("content")).alias("c"))
+    bad = checked.filter(~F.col("c.status").isin(*READABLE)).select("path", F.coalesce("c.error", "c.status").alias("error"))
+    tables.save_table(bad, tables.scoped(root, "quarantine_mixed"))
+    pages = docs.read_mixed(files, renderer or backends.default_renderer(), ocr or backends.default_ocr())
+    return tables.save_table(pages, tables.scoped(root, "mixed_pages"))
+
+
+def assess_scan_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Resolution and ink of each scanned page, to skip blank backs and redo poor scans."""
+    return docs.scan_quality(tables.read_table(spark, root, "scan_files"))
+
+
 def file_version_history(spark: SparkSession, root: str) -> DataFrame:
     return intake.version_history(listing(spark, root))
 
