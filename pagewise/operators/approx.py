@@ -1,11 +1,9 @@
-"""Cheap estimates with stated error: distinct names, latency percentiles, heavy-hitter names."""
+"""Cheap estimates with stated error (distinct names, latency percentiles), and frequent names."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pagewise.functions.replies import parse_reply
 from pagewise.functions.text import day_of
@@ -39,40 +37,11 @@ def latency_percentiles(replies: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-_TOTAL = "\u0000total"
+def frequent_names(pages: DataFrame, share: float = 0.005) -> DataFrame:
+    """``full_name, pages`` of the names on at least ``share`` of all pages; counts are exact.
 
-
-def frequent_names(pages: DataFrame, share: float = 0.005, slack: float = 0.0005) -> DataFrame:
-    """Names on at least ``share`` of pages, in one pass plus a shuffle of at most 1/slack names per task.
-
-    Each task counts its names exactly and keeps only those above
-    ``slack`` times its row count (a mergeable frequent-items summary); the
-    dropped counts sum to less than ``slack * T`` overall, so every estimate
-    is low by under ``slack * T``.  Names estimated at ``share - slack`` or
-    more are returned: all names with true share >= ``share`` qualify, and
-    none below ``share - 2 * slack``.  The task row counts give T exactly.
+    Tasks count their pages per name before the shuffle, so a name on most pages costs no more than any other.
     """
-    names = pages.select(
-        F.when(F.col("extract").isNotNull(), full_name(F.col("extract"))).alias("name")
-    )
-    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.LongType())])
-
-    def summarise(batches):
-        counts: dict = {}
-        total = 0
-        for b in batches:
-            s = b["name"]
-            total += len(s)
-            for k, v in s[s.notna() & (s != "")].value_counts().items():
-                counts[k] = counts.get(k, 0) + int(v)
-        floor = slack * total
-        kept = [(k, v) for k, v in counts.items() if v > floor]
-        kept.append((_TOTAL, total))
-        yield pd.DataFrame(kept, columns=["name", "n"])
-
-    summary = cut_lineage(names.mapInPandas(summarise, schema).groupBy("name").agg(F.sum("n").alias("n")))
-    row = summary.filter(F.col("name") == _TOTAL).first()
-    total = int(row["n"]) if row is not None else 0
-    return summary.filter((F.col("name") != _TOTAL) & (F.col("n") >= F.lit((share - slack) * total))).select(
-        F.col("name").alias("full_name"), F.col("n").cast("long").alias("pages")
-    )
+    counts = cut_lineage(pages.groupBy(full_name(F.col("extract")).alias("full_name")).agg(F.count(F.lit(1)).alias("pages")))
+    total = counts.agg(F.coalesce(F.sum("pages"), F.lit(0))).first()[0]
+    return counts.filter((F.col("full_name") != "") & (F.col("pages") >= share * total))

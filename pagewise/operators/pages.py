@@ -24,7 +24,7 @@ def current_ocr_pages(ocr: DataFrame) -> DataFrame:
     latest = F.max(F.struct("ocr_at", "content", "ocr_engine", "confidence")).alias("latest")
     return (
         ocr.groupBy(*PAGE_KEY)
-        .agg(latest, F.count_distinct("ocr_at").alias("recognitions"))
+        .agg(latest, F.size(F.collect_set("ocr_at")).cast("long").alias("recognitions"))
         .select(
             *PAGE_KEY,
             F.col("latest.content").alias("content"),

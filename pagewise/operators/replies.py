@@ -55,8 +55,9 @@ def latest_reply_per_page(replies: DataFrame) -> DataFrame:
         replies.groupBy(*PAGE_KEY)
         .agg(
             latest_ok,
-            F.count_distinct("call_id").alias("calls"),
-            F.count_distinct(F.when(ok, F.col("call_id"))).alias("ok_calls"),
+            # Sets of the few calls about a page; distinct counts would shuffle each reply once per count.
+            F.size(F.collect_set("call_id")).cast("long").alias("calls"),
+            F.size(F.collect_set(F.when(ok, F.col("call_id")))).cast("long").alias("ok_calls"),
         )
         .filter(F.col("latest").isNotNull())
         .select(

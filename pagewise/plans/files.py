@@ -61,8 +61,8 @@ def render_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ocr_page_images(spark: SparkSession, root: str) -> DataFrame:
-    images = cut_lineage(docs.render_pages(readable(spark, root)))
-    return docs.recognise(images)
+    """Text of every page image, recognised where it is rendered, so that no image is saved or shuffled."""
+    return docs.pdf_to_text(readable(spark, root))
 
 
 def pdf_text_layer(spark: SparkSession, root: str) -> DataFrame:
@@ -186,7 +186,8 @@ def reingest_rewritten_files(spark: SparkSession, root: str) -> DataFrame:
 def orphan_replies(spark: SparkSession, root: str) -> DataFrame:
     """Logged calls about pages that no recognised page or current readable PDF has."""
     ocr = tables.ocr_pages(spark, root).select("path", "page_number")
-    layer = docs.text_layer(readable(spark, root)).select("path", "page_number")
+    numbers = F.explode(F.sequence(F.lit(1), "page_count"))
+    layer = readable(spark, root).filter("page_count > 0").select("path", numbers.alias("page_number"))
     existing = ocr.unionByName(layer).distinct()
     calls = tables.model_replies(spark, root).dropDuplicates(["call_id"])
     return calls.join(existing, ["path", "page_number"], "left_anti").select(
