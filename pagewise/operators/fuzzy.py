@@ -40,11 +40,22 @@ def similar_name_pairs(full: DataFrame, theta: float = THRESHOLD) -> DataFrame:
     )
 
 
-def best_earlier(full: DataFrame, levels=similarity.BEST_LEVELS) -> DataFrame:
-    """``seen_rank, best_rank, score`` for each matchable entity with an earlier matchable one."""
+def best_similar(pairs: DataFrame) -> DataFrame:
+    """``seen_rank, best_rank, score``: the best of each entity's similar earlier ones."""
+    best = similarity.best_of(pairs.select(F.col("seen_rank").alias("lid"), F.col("candidate_rank").alias("rid"), "score"))
+    return best.select(F.col("lid").alias("seen_rank"), F.col("rid").alias("best_rank"), "score")
+
+
+def best_earlier(full: DataFrame, near: DataFrame) -> DataFrame:
+    """``seen_rank, best_rank, score`` for each matchable entity with an earlier matchable one.
+
+    ``near`` holds the matches already known from ``best_similar``; only the other
+    entities are searched for a weaker one.
+    """
     names = cut_lineage(_names(full))
-    index = similarity.build_index(names)
-    best = similarity.best_matches(names, names, index, index, pair_filter=F.col("rid") < F.col("lid"), levels=levels)
+    known = near.select(F.col("seen_rank").alias("lid"), F.col("best_rank").alias("rid"), "score")
+    open_names = names.join(known.select(F.col("lid").alias("id")), "id", "left_anti")
+    best = cut_lineage(known.unionByName(similarity.best_any_score(open_names, names, earlier=True)))
     # Entities sharing no character with any earlier name score 0 against all
     # of them; the tie goes to the first matchable entity.
     first_id = names.agg(F.min("id")).first()[0]

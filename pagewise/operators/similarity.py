@@ -1,434 +1,110 @@
-"""Similarity joins over names without comparing every pair.
+"""Similarity joins and best-match search over names.
 
-A pair can only reach a weighted score of ``theta`` if one of the score's
-components can, and each component needs its two strings to share enough
-characters or tokens.  Every such need is turned into an equi-join:
-
-* **ratio** -- the two character multisets must overlap by a Dice share of
-  ``theta``; by the prefix-filter lemma (Chaudhuri et al., ICDE 2006) the
-  rarest ``n - ceil(t n / (2 - t)) + 1`` characters of both names must then
-  share one.
-* **token sort / token set (lengths within 1.5x)** -- the same on the
-  token-sorted (and token-deduplicated) strings at ``theta / 0.95``; and when
-  the shared tokens must carry most of one name, a weighted prefix of that
-  name's rarest tokens must meet the other name's tokens.
-* **partial (lengths 1.5x apart)** -- the shorter name must be almost a
-  subsequence of the longer: its rarest characters must occur in the longer.
-* **partial token** -- any shared token scores 85.5 when lengths are 1.5x to
-  8x apart, so those pairs are joined on ``(token, shorter length)`` and
-  every joined pair is a result.
-
-Characters are counted with their occurrence number (``e#1``, ``e#2``), so
-multiset overlap becomes set overlap, and "rare" means least frequent over
-all names being joined.  The union of these joins holds every pair scoring at
-least ``theta``; pairs are then scored exactly and filtered.  Frequent
-characters and tokens sort last, so hot surnames do not enter the prefixes,
-and AQE splits any join key that is still skewed.
+Pairs that reach a score are found by one equi-join on the keys of
+``functions.name_keys``, which lose no pair and admit few others; the score
+itself decides.  A best match may have any score, so no key can find it: names
+that have none near enough are compared with all others in blocks (see
+``best_any_score``).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
+from pagewise.functions.best_names import best_in_block
+from pagewise.functions.name_keys import name_keys
 from pagewise.functions.scoring import weighted_score
 from pagewise.session import cut_lineage
 
-_EPS = 1e-9
-_SEP = "\u0001"
-
-_FEATURES = T.StructType(
-    [
-        T.StructField("n", T.IntegerType()),
-        T.StructField("tsn", T.IntegerType()),
-        T.StructField("dsn", T.IntegerType()),
-        T.StructField("r", T.ArrayType(T.StringType())),
-        T.StructField("s", T.ArrayType(T.StringType())),
-        T.StructField("d", T.ArrayType(T.StringType())),
-        T.StructField("toks", T.ArrayType(T.StringType())),
-    ]
-)
-
-
-def _elements(s: str) -> list:
-    seen: dict = {}
-    out = []
-    for ch in s:
-        k = seen.get(ch, 0) + 1
-        seen[ch] = k
-        out.append(f"{ch}{_SEP}{k}")
-    return out
-
-
-def _features(name: str) -> tuple:
-    tokens = name.split()
-    ts = " ".join(sorted(tokens))
-    uniq = sorted(set(tokens))
-    ds = " ".join(uniq)
-    return (
-        len(name),
-        len(ts),
-        len(ds),
-        _elements(name),
-        _elements(ts),
-        None if ds == ts else _elements(ds),
-        uniq,
-    )
-
-
-@pandas_udf(_FEATURES)
-def _name_features(names: pd.Series) -> pd.DataFrame:
-    rows = [_features(x) for x in names.tolist()]
-    return pd.DataFrame(rows, columns=[f.name for f in _FEATURES.fields])
-
-
-@dataclass
-class NameIndex:
-    """Per-name character elements and tokens, ordered rarest first.
-
-    ``elements``: id, n, view ('R' raw, 'S' token-sorted, 'D' token-set),
-    grp ('R' or 'S'), elem, vlen, pos.  ``tokens``: id, n, token, dsn, sw
-    (weight of this token and all rarer-ordered after it).
-    """
-
-    elements: DataFrame
-    tokens: DataFrame
-    features: DataFrame
-
-    def restrict(self, ids: DataFrame) -> "NameIndex":
-        """The index limited to the ids in ``ids`` (column ``id``)."""
-        return NameIndex(
-            self.elements.join(ids, "id", "left_semi"),
-            self.tokens.join(ids, "id", "left_semi"),
-            self.features.join(ids, "id", "left_semi"),
-        )
-
+THETA = 85.0
+QUERY_BLOCK = 128
+NAME_BLOCK = 2048
 
-def build_index(names: DataFrame) -> NameIndex:
-    """Index ``names`` (columns ``id``, ``name``; ``side`` optional) for similarity joins.
 
-    Frequencies are counted over all rows, so two sides indexed together
-    share one rarity order.  The result is checkpointed: it is read by
-    several joins.
-    """
-    feats = cut_lineage(names.select("id", _name_features(F.col("name")).alias("f")).select("id", "f.*"))
-    views = [("R", "R", "n", "r"), ("S", "S", "tsn", "s"), ("D", "S", "dsn", "d")]
-    exploded = None
-    for view, grp, length, arr in views:
-        part = feats.select(
-            "id", "n", F.lit(view).alias("view"), F.lit(grp).alias("grp"), F.explode(arr).alias("elem"), F.col(length).alias("vlen")
-        )
-        exploded = part if exploded is None else exploded.unionByName(part)
-    freq = exploded.groupBy("grp", "elem").agg(F.count(F.lit(1)).alias("freq"))
-    ranked = exploded.join(freq, ["grp", "elem"]).withColumn(
-        "pos", F.row_number().over(Window.partitionBy("id", "view").orderBy("freq", "elem"))
-    )
-    elements = cut_lineage(ranked.select("id", "n", "view", "grp", "elem", "vlen", "pos"))
-
-    toks = feats.select("id", "n", "dsn", F.explode("toks").alias("token"))
-    tfreq = toks.groupBy("token").agg(F.count(F.lit(1)).alias("tfreq"))
-    w = Window.partitionBy("id").orderBy(F.col("tfreq").desc(), F.col("token").desc()).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    tokens = cut_lineage(
-        toks.join(tfreq, "token")
-        .withColumn("sw", F.sum(F.char_length("token") + 1).over(w))
-        .select("id", "n", "token", "dsn", "sw")
-    )
-    return NameIndex(elements, tokens, feats)
-
-
-def _prefix_len(vlen, t: float):
-    return vlen - F.ceil(vlen * F.lit(t) / F.lit(2.0 - t) - F.lit(_EPS)) + F.lit(1)
-
-
-def _within_1_5(a, b):
-    return F.lit(2) * F.greatest(a, b) < F.lit(3) * F.least(a, b)
+def _tasks(df: DataFrame) -> int:
+    """Partitions for a step that takes long on few bytes, which adaptive execution would put in one task."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _apart_1_5(a, b):
-    return F.lit(2) * F.greatest(a, b) >= F.lit(3) * F.least(a, b)
+def _keys(names: DataFrame, theta: float) -> DataFrame:
+    """``id, own, key``: every join key of ``names``, hashed; a clash only adds a pair to score."""
 
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pairs = [name_keys(name, theta) for name in batch["name"]]
+            yield pd.DataFrame({"id": batch["id"], "own": [p[0] for p in pairs], "offered": [p[1] for p in pairs]})
 
-def _side_rows(index: NameIndex, theta: float, left: bool) -> DataFrame:
-    """Join keys of one side for every candidate rule at ``theta``.
+    spread = names.filter(F.col("name").isNotNull()).select("id", "name").repartition(_tasks(names), "id")
+    both = spread.mapInPandas(keys, "id long, own array<string>, offered array<string>")
+    sides = F.array(F.struct(F.lit(True).alias("own"), F.col("own").alias("k")), F.struct(F.lit(False).alias("own"), F.col("offered").alias("k")))
+    return both.select("id", F.inline(sides)).select("id", "own", F.explode("k").alias("k")).select("id", "own", F.xxhash64("k").alias("key"))
 
-    Columns: kind, role, k1 (element or token), k2 (a length, or 0), id, n, v.
-    Symmetric rules (prefix meets prefix) use role 's'.  Asymmetric rules pair
-    a probe on one side with an index on the other: role 'p' is left probe
-    with right index, role 'i' is left index with right probe.
-    """
-    t = theta / 100.0
-    el, tk = index.elements, index.tokens
-    probe_role, index_role = ("p", "i") if left else ("i", "p")
-    parts = []
-
-    def rows(df, kind, role, k1, k2=F.lit(0), v=F.lit(0)):
-        return df.select(
-            F.lit(kind).alias("kind"), F.lit(role).alias("role"), k1.alias("k1"), k2.cast("int").alias("k2"),
-            "id", "n", v.cast("int").alias("v"),
-        )
-
-    def prefix(df, tt):
-        return df.filter(F.col("pos") <= _prefix_len(F.col("vlen"), tt))
-
-    raw = el.filter(F.col("view") == "R")
-    parts.append(rows(prefix(raw, t), "R", "s", F.col("elem")))
-    if theta <= 0:
-        return parts[0]
-    t2 = t / 0.95
-    if t2 <= 1.0:
-        parts.append(rows(prefix(el.filter(F.col("grp") == "S"), t2), "S", "s", F.col("elem")))
-        beta = t2 / (2.0 - t2)
-        probes = tk.filter(F.col("sw") >= F.lit(beta) * F.col("dsn") + F.lit(1.0 - _EPS))
-        parts.append(rows(probes, "T", probe_role, F.col("token")))
-        parts.append(rows(tk, "T", index_role, F.col("token")))
-    t4 = t / 0.9
-    if t4 <= 1.0:
-        parts.append(rows(prefix(raw, t4), "P", probe_role, F.col("elem")))
-        parts.append(rows(raw, "P", index_role, F.col("elem")))
-    t5 = t / (0.95 * 0.9)
-    if t5 <= 1.0:
-        ts = el.filter(F.col("view") == "S")
-        parts.append(rows(prefix(ts, t5), "Q", probe_role, F.col("elem"), v=F.col("vlen")))
-        parts.append(rows(ts, "Q", index_role, F.col("elem"), v=F.col("vlen")))
-    if theta <= 95.0 * 0.9:
-        unbounded = theta <= 95.0 * 0.6
-        low = F.lit(1) if unbounded else F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(8)))
-        high = F.floor(F.col("n") * F.lit(2) / F.lit(3))
-        longs = tk.filter(high >= low).withColumn("sn", F.explode(F.sequence(low.cast("int"), high.cast("int"))))
-        parts.append(rows(tk, "K", probe_role, F.col("token"), F.col("n")))
-        parts.append(rows(longs, "K", index_role, F.col("token"), F.col("sn")))
-    acc = parts[0]
-    for part in parts[1:]:
-        acc = acc.unionByName(part)
-    return acc
-
-
-def candidate_pairs(left: NameIndex, right: NameIndex, theta: float) -> DataFrame:
-    """Distinct ``(lid, rid)`` pairs holding every pair whose weighted score is >= ``theta``.
-
-    All rules are answered by one equi-join on (rule, role, key), followed by
-    each rule's length condition.
-    """
-    t = theta / 100.0
-    a = _side_rows(left, theta, True).withColumnRenamed("id", "lid").withColumnRenamed("n", "ln").withColumnRenamed("v", "lv")
-    b = _side_rows(right, theta, False).withColumnRenamed("id", "rid").withColumnRenamed("n", "rn").withColumnRenamed("v", "rv")
-    ln, rn, lv, rv = F.col("ln"), F.col("rn"), F.col("lv"), F.col("rv")
-    kind, role = F.col("kind"), F.col("role")
-    within = _within_1_5(ln, rn)
-    apart = _apart_1_5(ln, rn)
-    ok = (
-        F.when(kind == "R", F.lit(2) * F.least(ln, rn) >= F.lit(t) * (ln + rn) - F.lit(_EPS))
-        .when(kind == "S", within)
-        .when(kind == "T", within)
-        .when((kind == "P") & (role == "p"), F.lit(2) * rn >= F.lit(3) * ln)
-        .when(kind == "P", F.lit(2) * ln >= F.lit(3) * rn)
-        .when((kind == "Q") & (role == "p"), apart & (rv >= lv))
-        .when(kind == "Q", apart & (lv >= rv))
-        .when(kind == "K", F.lit(True))
-        .otherwise(F.lit(False))
-    )
-    return a.join(b, ["kind", "role", "k1", "k2"]).filter(ok).select("lid", "rid").distinct()
 
-
-def _overlap(x, y):
-    return F.size(F.array_intersect(x, y))
-
-
-def _shared_len(x, y):
-    shared = F.array_intersect(x, y)
-    total = F.aggregate(shared, F.lit(0), lambda acc, t: acc + F.char_length(t) + 1)
-    return F.when(F.size(shared) > 0, total - 1).otherwise(F.lit(0))
-
-
-def _dice(ov, n1, n2):
-    return F.when((n1 > 0) & (n2 > 0), F.lit(200.0) * ov / (n1 + n2)).otherwise(F.lit(0.0))
-
-
-def _contain(ov, m):
-    return F.when(m > 0, F.lit(200.0) * ov / (m + ov)).otherwise(F.lit(0.0))
-
-
-def upper_bound(a: str = "a", b: str = "b"):
-    """A JVM-side upper bound of the weighted score from two names' element sets.
-
-    Each component score is a ratio of two strings whose LCS cannot exceed
-    their shared characters (counted with multiplicity), so Dice and
-    containment of the character multisets bound it from above.
-    """
-    A, B = F.col(a), F.col(b)
-    n1, n2 = A["n"], B["n"]
-    ratio_ub = _dice(_overlap(A["r"], B["r"]), n1, n2)
-    d1 = F.coalesce(A["d"], A["s"])
-    d2 = F.coalesce(B["d"], B["s"])
-    shared = _shared_len(A["toks"], B["toks"])
-    has_shared = F.size(F.array_intersect(A["toks"], B["toks"])) > 0
-    set_ub = F.greatest(
-        _dice(_overlap(d1, d2), A["dsn"], B["dsn"]),
-        F.when(has_shared, F.lit(200.0) * shared / (shared + A["dsn"])).otherwise(F.lit(0.0)),
-        F.when(has_shared, F.lit(200.0) * shared / (shared + B["dsn"])).otherwise(F.lit(0.0)),
-    )
-    sort_ub = _dice(_overlap(A["s"], B["s"]), A["tsn"], B["tsn"])
-    near = F.lit(0.95) * F.greatest(sort_ub, set_ub)
-    short_is_a = n1 <= n2
-    m = F.when(short_is_a, n1).otherwise(n2)
-    lr = F.greatest(n1, n2) / F.least(n1, n2)
-    k = F.when(lr <= 8.0, F.lit(0.9)).otherwise(F.lit(0.6))
-    partial_ub = _contain(_overlap(A["r"], B["r"]), m)
-    ms = F.least(A["tsn"], B["tsn"])
-    ptoken_ub = F.when(has_shared, F.lit(100.0)).otherwise(_contain(_overlap(A["s"], B["s"]), ms))
-    far = F.greatest(k * partial_ub, F.lit(0.95) * k * ptoken_ub)
-    return F.greatest(ratio_ub, F.when(F.lit(2) * F.greatest(n1, n2) < F.lit(3) * F.least(n1, n2), near).otherwise(far))
-
-
-def bounded_pairs(pairs: DataFrame, left: NameIndex, right: NameIndex, theta: float) -> DataFrame:
-    """Candidate pairs whose upper bound reaches ``theta`` (all pairs when ``theta`` is 0)."""
-    if theta <= 0:
-        return pairs
-    cols = ["n", "tsn", "dsn", "r", "s", "d", "toks"]
-    lf = left.features.select(F.col("id").alias("lid"), F.struct(*cols).alias("a"))
-    rf = right.features.select(F.col("id").alias("rid"), F.struct(*cols).alias("b"))
-    return pairs.join(lf, "lid").join(rf, "rid").filter(upper_bound() >= F.lit(theta - 1e-6)).select("lid", "rid")
-
-
-def scored_pairs(pairs: DataFrame, left_names: DataFrame, right_names: DataFrame) -> DataFrame:
-    """``lid, rid, lname, rname, score`` for candidate pairs; names from ``(id, name)`` tables."""
-    ln = left_names.select(F.col("id").alias("lid"), F.col("name").alias("lname"))
-    rn = right_names.select(F.col("id").alias("rid"), F.col("name").alias("rname"))
+def _scored(pairs: DataFrame, left: DataFrame, right: DataFrame, theta: float) -> DataFrame:
+    lnames = left.select(F.col("id").alias("lid"), F.col("name").alias("lname"))
+    rnames = right.select(F.col("id").alias("rid"), F.col("name").alias("rname"))
     return (
-        pairs.join(ln, "lid")
-        .join(rn, "rid")
-        .select("lid", "rid", "lname", "rname", weighted_score(F.col("lname"), F.col("rname")).alias("score"))
+        pairs.join(lnames, "lid")
+        .join(rnames, "rid")
+        .select("lid", "rid", "lname", "rname", weighted_score("lname", "rname").alias("score"))
+        .filter(F.col("score") >= theta)
     )
 
 
-def self_similar_pairs(names: DataFrame, theta: float = 85.0) -> DataFrame:
-    """``lid > rid`` pairs of ``names`` (id, name) with weighted score >= theta, with ``score``."""
-    index = build_index(names)
-    pairs = candidate_pairs(index, index, theta).filter(F.col("lid") > F.col("rid"))
-    pairs = bounded_pairs(pairs, index, index, theta)
-    return scored_pairs(pairs, names, names).filter(F.col("score") >= theta)
-
+def self_similar_pairs(names: DataFrame, theta: float = THETA) -> DataFrame:
+    """``lid > rid`` pairs of ``names`` (id, name) with weighted score >= ``theta`` (above 0), with ``score``."""
+    keys = cut_lineage(_keys(names, theta))
+    own = keys.filter("own").select(F.col("id").alias("a"), "key")
+    offered = keys.filter("not own").select(F.col("id").alias("b"), "key")
+    pairs = own.join(offered, "key").filter("a <> b").select(F.greatest("a", "b").alias("lid"), F.least("a", "b").alias("rid"))
+    return _scored(pairs.distinct(), names, names, theta)
 
-def _sided(df: DataFrame, side: int) -> DataFrame:
-    """Encode ids of one side of a two-table join so both sides share one index."""
-    return df.select((F.col("id") * 2 + side).alias("id"), "name")
 
+def cross_similar_pairs(left: DataFrame, right: DataFrame, theta: float = THETA) -> DataFrame:
+    """Pairs of ``left`` x ``right`` names (id, name) with weighted score >= ``theta`` (above 0)."""
+    a = _keys(left, theta).withColumnRenamed("id", "lid")
+    b = _keys(right, theta).select(F.col("id").alias("rid"), (~F.col("own")).alias("own"), "key")
+    return _scored(a.join(b, ["own", "key"]).select("lid", "rid").distinct(), left, right, theta)
 
-def _unsided(c: str):
-    return F.shiftright(F.col(c), 1)
 
+def best_of(scored: DataFrame) -> DataFrame:
+    """The best row per ``lid`` of ``lid, rid, score``, ties to the least ``rid``."""
+    best = F.min(F.struct((-F.col("score")).alias("order"), "rid")).alias("b")
+    return scored.groupBy("lid").agg(best).select("lid", "b.rid", (-F.col("b.order")).alias("score"))
 
-def joint_index(left: DataFrame, right: DataFrame) -> tuple[NameIndex, NameIndex, DataFrame, DataFrame]:
-    """Index two name tables with one rarity order; returns both indexes and the encoded tables."""
-    l2, r2 = cut_lineage(_sided(left, 0)), cut_lineage(_sided(right, 1))
-    index = build_index(l2.unionByName(r2))
-    return _materialised(index.restrict(l2.select("id"))), _materialised(index.restrict(r2.select("id"))), l2, r2
 
+def best_any_score(queries: DataFrame, names: DataFrame, earlier: bool = False) -> DataFrame:
+    """For each of ``queries`` its best-scoring row of ``names``, whatever the score: ``lid, rid, score``.
 
-def _materialised(index: NameIndex) -> NameIndex:
-    return NameIndex(cut_lineage(index.elements), cut_lineage(index.tokens), cut_lineage(index.features))
-
-
-def cross_similar_pairs(left: DataFrame, right: DataFrame, theta: float = 85.0) -> DataFrame:
-    """Pairs of ``left`` x ``right`` names (id, name) with weighted score >= theta."""
-    li, ri, l2, r2 = joint_index(left, right)
-    pairs = bounded_pairs(candidate_pairs(li, ri, theta), li, ri, theta)
-    return (
-        scored_pairs(pairs, l2, r2)
-        .filter(F.col("score") >= theta)
-        .select(_unsided("lid").alias("lid"), _unsided("rid").alias("rid"), "lname", "rname", "score")
-    )
-
-
-def best_cross(left: DataFrame, right: DataFrame, levels=None) -> DataFrame:
-    """For each ``left`` name, its best-scoring ``right`` name (ties to the least id): lid, rid, score."""
-    li, ri, l2, r2 = joint_index(left, right)
-    best = best_matches(l2, r2, li, ri, levels=levels or BEST_LEVELS)
-    return best.select(_unsided("lid").alias("lid"), _unsided("rid").alias("rid"), "score")
-
-
-# Score levels for best-match search: names without a match at 85 are finished by
-# the bound-ordered search over every name sharing a character with them.
-BEST_LEVELS = (85.0, 0.0)
-
-
-def best_matches(
-    left: DataFrame,
-    right: DataFrame,
-    left_index: NameIndex,
-    right_index: NameIndex,
-    pair_filter=None,
-    levels=BEST_LEVELS,
-) -> DataFrame:
-    """For each ``left`` id, the right id with the highest weighted score, ties to the least id.
-
-    Returns ``lid, rid, score`` for left ids that have a candidate sharing a
-    character; callers handle the rest (their best score is 0).  Each level
-    finds every pair scoring at least its threshold, so a left id whose best
-    candidate at that level reaches the threshold is final; the others go on
-    to the next, lower level.
+    Both tables hold ``id, name``.  With ``earlier``, only smaller ids count.
+    Queries whose best score is 0 are left out.  Every query meets every block
+    of names; a task bounds all scores of two blocks by matrix products and
+    computes only those that can still win, so no row per pair is ever made.
     """
-    open_ids = left.select("id")
-    found = []
-    for theta in levels:
-        pairs = candidate_pairs(left_index.restrict(open_ids), right_index, theta)
-        if pair_filter is not None:
-            pairs = pairs.filter(pair_filter)
-        if theta <= 0:
-            found.append(_best_by_bound(pairs, left, right, left_index, right_index))
-            break
-        pairs = bounded_pairs(pairs, left_index, right_index, theta)
-        scored = scored_pairs(pairs, left, right)
-        best = (
-            scored.groupBy("lid")
-            .agg(F.max(F.struct("score", (-F.col("rid")).alias("neg_rid"))).alias("b"))
-            .select("lid", (-F.col("b.neg_rid")).alias("rid"), F.col("b.score").alias("score"))
-        )
-        if theta > 0:
-            best = best.filter(F.col("score") >= theta)
-        best = cut_lineage(best)
-        found.append(best)
-        open_ids = cut_lineage(open_ids.join(best.select(F.col("lid").alias("id")), "id", "left_anti"))
-        if open_ids.isEmpty():
-            break
-    acc = found[0]
-    for f in found[1:]:
-        acc = acc.unionByName(f)
-    return acc
+    block = lambda size: F.floor(F.col("id") / size).cast("long")
+    packed = F.sort_array(F.collect_list(F.struct("id", "name")))
+    right = names.filter(F.col("name") != "").groupBy(block(NAME_BLOCK).alias("block")).agg(packed.alias("names"))
+    left = queries.filter(F.col("name") != "").groupBy(block(QUERY_BLOCK).alias("part")).agg(packed.alias("queries"))
+    last = names.agg(F.max(block(NAME_BLOCK))).first()[0]
+    if last is None:
+        last = 0
+    until = F.least(F.lit(last), F.floor((F.col("part") + 1) * QUERY_BLOCK / NAME_BLOCK)) if earlier else F.lit(last)
+    met = left.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), until.cast("long")))).join(right, "block")
 
+    def search(pair: pd.DataFrame) -> pd.DataFrame:
+        wanted, held = ([(x["id"], x["name"]) for x in pair[side].iloc[0]] for side in ("queries", "names"))
+        return pd.DataFrame(best_in_block(wanted, held, earlier), columns=["lid", "rid", "score"])
 
-def _best_by_bound(pairs: DataFrame, left: DataFrame, right: DataFrame, li: NameIndex, ri: NameIndex, first: int = 32) -> DataFrame:
-    """Exact best match per left id, scoring only candidates whose upper bound can win.
+    spread = met.repartition(4 * _tasks(names), "part", "block").groupBy("part", "block")
+    return best_of(spread.applyInPandas(search, "lid long, rid long, score double"))
 
-    Round one scores each id's ``first`` candidates of highest bound; the best
-    score found is a floor.  Round two scores the remaining candidates whose
-    bound reaches that floor (equal bounds included, for the tie rule).  No
-    other candidate can reach the best score, so the result is exact.
-    """
-    cols = ["n", "tsn", "dsn", "r", "s", "d", "toks"]
-    lf = li.features.select(F.col("id").alias("lid"), F.struct(*cols).alias("a"))
-    rf = ri.features.select(F.col("id").alias("rid"), F.struct(*cols).alias("b"))
-    w = Window.partitionBy("lid").orderBy(F.col("ub").desc(), F.col("rid"))
-    ranked = cut_lineage(
-        pairs.join(lf, "lid").join(rf, "rid").select("lid", "rid", upper_bound().alias("ub")).withColumn("rk", F.row_number().over(w))
-    )
 
-    def best_of(cands: DataFrame) -> DataFrame:
-        return (
-            scored_pairs(cands.select("lid", "rid"), left, right)
-            .groupBy("lid")
-            .agg(F.max(F.struct("score", (-F.col("rid")).alias("neg_rid"))).alias("b"))
-        )
-
-    head = cut_lineage(best_of(ranked.filter(F.col("rk") <= first)))
-    floor = head.select("lid", F.col("b.score").alias("floor"))
-    tail = ranked.filter(F.col("rk") > first).join(floor, "lid").filter(F.col("ub") >= F.col("floor"))
-    both = head.unionByName(best_of(tail)).groupBy("lid").agg(F.max("b").alias("b"))
-    return both.select("lid", (-F.col("b.neg_rid")).alias("rid"), F.col("b.score").alias("score"))
+def best_cross(left: DataFrame, right: DataFrame) -> DataFrame:
+    """For each ``left`` name, its best-scoring ``right`` name (ties to the least id): lid, rid, score."""
+    near = cut_lineage(best_of(cross_similar_pairs(left, right)))
+    rest = left.join(near.select(F.col("lid").alias("id")), "id", "left_anti")
+    return near.unionByName(best_any_score(rest, right))

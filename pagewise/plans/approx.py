@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pagewise.operators import approx, fuzzy
 from pagewise.plans.names import NameWork
@@ -34,6 +33,4 @@ def approx_fuzzy_name_map(spark: SparkSession, root: str) -> DataFrame:
     candidate maps to itself with a null score.
     """
     w = NameWork(spark, root)
-    best = fuzzy.best_earlier(w.full, levels=(fuzzy.THRESHOLD,))
-    best = best.filter(F.col("score") >= fuzzy.THRESHOLD)
-    return fuzzy.fuzzy_name_map(w.full, best).select("extract", "fuzzy_match", "score")
+    return fuzzy.fuzzy_name_map(w.full, w.near).select("extract", "fuzzy_match", "score")

@@ -47,12 +47,16 @@ class NameWork:
 
     @property
     def best(self) -> DataFrame:
-        return self._get("best", lambda: cut_lineage(fuzzy.best_earlier(self.full)))
+        return self._get("best", lambda: cut_lineage(fuzzy.best_earlier(self.full, self.near)))
 
     @property
     def pairs(self) -> DataFrame:
         return self._get("pairs", lambda: cut_lineage(fuzzy.similar_name_pairs(self.full)))
 
+    @property
+    def near(self) -> DataFrame:
+        return self._get("near", lambda: cut_lineage(fuzzy.best_similar(self.pairs)))
+
     @property
     def fmap(self) -> DataFrame:
         return self._get("fmap", lambda: cut_lineage(fuzzy.fuzzy_name_map(self.full, self.best)))
@@ -60,9 +64,7 @@ class NameWork:
     @property
     def links(self) -> DataFrame:
         """The name map as far as names match: enough for chains and merged pages, without the search for weaker matches."""
-        best = F.min(F.struct((-F.col("score")).alias("order"), "candidate_rank")).alias("b")
-        near = lambda: self.pairs.groupBy("seen_rank").agg(best).select("seen_rank", F.col("b.candidate_rank").alias("best_rank"), (-F.col("b.order")).alias("score"))
-        return self._get("links", lambda: cut_lineage(fuzzy.fuzzy_name_map(self.full, near())))
+        return self._get("links", lambda: cut_lineage(fuzzy.fuzzy_name_map(self.full, self.near)))
 
     @property
     def roots(self) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
+from pagewise.functions.best_names import score_bounds
+from pagewise.functions.name_keys import name_keys
 from pagewise.functions.scoring import weighted
 from pagewise.operators import similarity
 
@@ -65,14 +66,36 @@ def test_best_cross_is_exact(spark):
             assert i not in got or got[i][1] == 0.0
 
 
-def test_upper_bound_never_below_score(spark):
-    names = _names(11, 80)
-    df = spark.createDataFrame([(i, s) for i, s in enumerate(names)], "id long, name string")
-    index = similarity.build_index(df)
-    cols = ["n", "tsn", "dsn", "r", "s", "d", "toks"]
-    f = index.features.select("id", F.struct(*cols).alias("x"))
-    pairs = f.select(F.col("id").alias("lid"), F.col("x").alias("a")).join(
-        f.select(F.col("id").alias("rid"), F.col("x").alias("b")), F.col("lid") > F.col("rid")
-    )
-    for r in pairs.select("lid", "rid", similarity.upper_bound().alias("ub")).collect():
-        assert r.ub >= weighted(names[r.lid], names[r.rid]) - 1e-6
+def test_score_bounds_never_below_score():
+    names = _names(11, 80) + [" ", "a", "Lee Lee Lee", "Maximiliana van der Berg al-Amin Quill"]
+    bounds = score_bounds(names, names)
+    for i, a in enumerate(names):
+        for j, b in enumerate(names):
+            assert bounds[i, j] >= weighted(a, b) - 1e-6
+
+
+def test_best_earlier_name_looks_back_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "QUERY_BLOCK", 7)
+    monkeypatch.setattr(similarity, "NAME_BLOCK", 20)
+    names = _names(5, 70)
+    df = spark.createDataFrame(list(enumerate(names)), "id long, name string")
+    got = {r.lid: (r.rid, r.score) for r in similarity.best_any_score(df, df, earlier=True).collect()}
+    for i, a in enumerate(names):
+        score, j = max(((weighted(a, b), -j) for j, b in enumerate(names[:i])), default=(0, 0))
+        assert got.get(i) == ((-j, score) if score > 0 else None)
+
+
+@pytest.mark.parametrize("theta", [50.0, 70.0, 85.0, 92.0])
+def test_names_that_reach_a_score_share_a_key(theta):
+    """Names here are made up: few letters, reordered tokens, many tokens and lengths around the limit of 64."""
+    rng = random.Random(3)
+    tokens = ["Boan", "von", "öxić", "Jöxić", "xoan", "vo", "de", "Delamartin", "Zelamartin"]
+    names = ["".join(rng.choices("aab ", k=rng.randint(1, 9))) for _ in range(80)]
+    names += [" ".join(rng.sample(tokens, rng.randint(1, 4))) for _ in range(120)] + _names(9, 40)
+    names += [("ab cd ef gh ij kl mn " * 5)[:k] for k in (50, 63, 64, 65, 84)]
+    names += [" ".join(map(str, range(100, 100 + k))) for k in (20, 23, 26, 29)]
+    keys = [tuple(map(set, name_keys(x, theta))) for x in names]
+    for i, (own, offered) in enumerate(keys):
+        for j in range(i):
+            if weighted(names[i], names[j]) >= theta:
+                assert own & keys[j][1] or keys[j][0] & offered, (names[i], names[j])
