@@ -121,8 +121,8 @@ def pdf_round_trip_check(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "round_trip")
     written = cut_lineage(docs.write_pdfs(current, out, paged=True, wrap=False, overflow=False))
     files = intake.read_folder(spark, out)
-    prefix_len = len(out.replace("file:", ""))
-    back = docs.text_layer(files.select(F.expr(f"substring(path, {prefix_len + 1})").alias("path"), "content"))
+    source = F.substring_index("path", out.rsplit("/", 1)[-1], -1)
+    back = docs.text_layer(files.select(source.alias("path"), "content"))
     w = Window.partitionBy("path").orderBy("page_number")
     src = current.select("path", "page_number", expected_page_text(F.col("content")).alias("expected")).withColumn(
         "i", F.row_number().over(w)

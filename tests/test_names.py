@@ -27,7 +27,7 @@ def test_fuzzy_map_and_chains(spark):
     pages = _pages(spark)
     entities = ent.distinct_entities(pages)
     full = ent.full_names(entities)
-    best = fuzzy.best_earlier(full)
+    best = fuzzy.best_earlier(full, fuzzy.best_similar(fuzzy.similar_name_pairs(full)))
     fmap = fuzzy.fuzzy_name_map(full, best)
     got = {r.seen_rank: r.target_rank for r in fmap.collect()}
     # rank = k + 1; expected targets from the weighted scores of each name.

@@ -14,6 +14,8 @@ from pagewise import backends
 from pagewise.functions import pdf
 from pagewise.operators import documents as docs
 from pagewise.operators import intake
+from pagewise.plans import files
+from pagewise.sources import tables
 
 # Made-up page texts with the characters a writer must escape.
 ODD_PAGES = [
@@ -130,6 +132,48 @@ def test_read_folder_and_write(spark):
     assert os.path.exists(os.path.join(out, "in", "sub", "c.pdf"))
 
 
+def test_pdfs_go_to_the_store_that_the_folder_names(spark):
+    out = tempfile.mkdtemp(prefix="pagewise-pdf-")
+    pages = spark.createDataFrame([("/in/a b.pdf", 1, "one")], "path string, page_number int, content string")
+    docs.write_pdfs(pages, f"file://{out}", paged=True).collect()
+    assert os.path.exists(os.path.join(out, "in", "a b.pdf"))
+    with pytest.raises(Exception, match="nowhere"):
+        docs.write_pdfs(pages, "nowhere://store/out", paged=True).collect()
+    assert not os.path.exists("nowhere:")
+
+
+@pytest.mark.parametrize("write", [files.write_text_pdfs, files.write_paged_pdfs])
+def test_every_recognised_file_is_written(spark, small, write):
+    scans = tables.ocr_pages(spark, small).filter("content IS NOT NULL").select("path").distinct()
+    written = write(spark, small)
+    assert written.select("path").exceptAll(scans).isEmpty() and scans.exceptAll(written.select("path")).isEmpty()
+
+
+def test_written_texts_read_back_the_same(spark, small):
+    assert files.pdf_round_trip_check(spark, small).isEmpty()
+
+
+class _Unsteady:
+    """A made-up endpoint: the second request of each task fails once."""
+
+    def __init__(self):
+        self.requests = []
+
+    def reply(self, prompts):
+        self.requests.append(prompts[0])
+        if len(self.requests) == 2:
+            raise ConnectionError("reset")
+        return [f"{p} asked {self.requests.count(prompts[0])}" for p in prompts]
+
+
+def test_only_the_failed_request_is_sent_again(spark):
+    prompts = spark.createDataFrame([("a", n, f"p{n}") for n in range(1, 4)] + [("a", 4, None)], "path string, page_number int, prompt string")
+    got = {r.page_number: r.reply for r in docs.call_model(prompts.coalesce(1), _Unsteady(), batch=1, wait=0.0).collect()}
+    assert got == {1: "p1 asked 1", 2: "p2 asked 2", 3: "p3 asked 1", 4: None}
+    with pytest.raises(Exception, match="reset"):
+        docs.call_model(prompts.coalesce(1), _Unsteady(), batch=1, attempts=1).collect()
+
+
 def test_merge_replaces_rewritten_files(spark):
     import datetime as dt
     import uuid
