@@ -1,11 +1,15 @@
 """Removal of passages that an earlier document already has.
 
-Texts are cut into units: lines, cut again at sentence ends, because passages
-are pasted into the middle of lines too.  Equal units (letter case and white
-space aside) are grouped over the whole table, and the one in the earliest
-document is kept.  A later one goes only as part of a run of repeated units
-with at least ``least_words`` words, so a stock phrase or a licence line does
-no harm to an otherwise new text.
+A word goes if it lies in a window of ``least_words`` words that occurs earlier
+in the table, letter case and white space aside, wherever sentences or lines
+begin.  Comparing all windows would take a row per word, so texts are first
+compared by anchors: the smallest hash of a few words in each stretch.  Two texts
+that share a window share an anchor inside it, so only windows around shared
+anchors need a row, and none is missed.
+
+A single equal word across a sentence end is mostly chance, as many sentences
+start alike: if a passage ends one word into a sentence, or starts with the
+last word of one, that word stays.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,67 +27,165 @@ from pagewise.llm.spans import replace_spans
 
 LEAST_WORDS = 25
 
-_UNIT = re.compile(r"[^.!?\n]+[.!?]*")
-_FIELDS = pa.schema([("doc", pa.int64()), ("row", pa.int64()), ("unit", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32()), ("digest", pa.int64())])
+_WORD = re.compile(r"\S+")
+_LAST_LETTER = re.compile(r"[.!?](?=\s)|\S(?=[^\S\n]*\n)")  # of a sentence or line
+_BASE = 0x9E3779B97F4A7C15
+_ANCHORS = pa.schema([("row", pa.int64()), ("at", pa.int32()), ("digest", pa.int64())])
+_WINDOWS = pa.schema([("doc", pa.int64()), ("row", pa.int64()), ("at", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("first_word", pa.int32()), ("end_word", pa.int32()), ("digest", pa.int64()), ("first_doc", pa.int64())])
 
 
-def units(text: str) -> Iterator[tuple[int, int, int, int]]:
-    """``start, end, words, digest`` of each unit with a word; offsets count code points."""
-    import xxhash
+class _WordHashes(dict):
+    """Hashes of words, remembered up to a bound."""
 
-    for m in _UNIT.finditer(text):
-        words = m[0].lower().split()
-        if words:
-            start = m.end() - len(m[0].lstrip())
-            digest = xxhash.xxh64_intdigest(" ".join(words).encode("utf-8", "replace"))
-            yield start, m.end(), len(words), digest - (digest >> 63 << 64)
+    def __missing__(self, word: str) -> int:
+        import xxhash
 
+        if len(self) >= 200_000:
+            self.clear()
+        self[word] = value = xxhash.xxh64_intdigest(word.encode("utf-8", "replace"))
+        return value
 
-def _unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    out: list[tuple] = []
+    def of(self, text: str) -> np.ndarray:
+        words = text.lower().split()
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]), dtype=np.uint64)
+
+
+def window_digests(hashes: np.ndarray, size: int) -> np.ndarray:
+    """One digest for each ``size`` words in a row, from the hashes of the words."""
+    n = len(hashes)
+    if n < size:
+        return np.empty(0, np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(_BASE, n)[:n], dtype=np.uint64)])
+    return (sums[size:] - sums[:-size]) * _powers(pow(_BASE, -1, 1 << 64), n)[: n - size + 1]
+
+
+def anchor_words(least_words: int) -> int:
+    """Words of an anchor; longer ones are rarer by chance, shorter ones leave fewer anchors in a text."""
+    return max(1, least_words * 2 // 5)
+
+
+def anchors(hashes: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and digests of the anchors: at least one inside each window of ``least_words`` words."""
+    size = anchor_words(least_words)
+    if len(hashes) < least_words:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    digests = window_digests(hashes, size)
+    stretches = np.lib.stride_tricks.sliding_window_view(digests, least_words - size + 1)
+    at = np.unique(stretches.argmin(axis=1) + np.arange(len(stretches)))
+    return at, digests[at]
+
+
+def _batches(parts: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Record batches of some 50,000 rows from parts given as one array per column."""
+    held, rows = [], 0
 
     def batch() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True), _FIELDS, strict=True)], schema=_FIELDS)
-
-    for part in batches:
-        for doc, row, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2), strict=True):
-            for i, unit in enumerate(units(text.as_py() or "")):
-                out.append((doc, row, i, *unit))
-                if len(out) == 50_000:
-                    yield batch()
-                    out.clear()
-    if out:
+        return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(*held, strict=True)], schema=schema)
+
+    for part in parts:
+        n = max(len(c) for c in part if isinstance(c, np.ndarray))
+        columns = [c.view(np.int64) if isinstance(c, np.ndarray) and c.dtype == np.uint64 else c for c in part]
+        held.append([pa.array(c).cast(f.type) if isinstance(c, np.ndarray) else pa.repeat(pa.scalar(c, f.type), n) for c, f in zip(columns, schema, strict=True)])
+        rows += n
+        if rows >= 50_000:
+            yield batch()
+            held, rows = [], 0
+    if held:
         yield batch()
 
 
+def _anchor_rows(least_words: int):
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _WordHashes()
+
+        def parts() -> Iterator[tuple]:
+            for part in batches:
+                for row, text in zip(part.column(0).to_pylist(), part.column(1), strict=True):
+                    at, digests = anchors(known.of(text.as_py() or ""), least_words)
+                    if len(at):
+                        yield row, at, digests
+
+        return _batches(parts(), _ANCHORS)
+
+    return of
+
+
+def _window_rows(least_words: int):
+    """Windows around shared anchors; for a text that an earlier document has as a whole, one row without a digest."""
+    back = np.arange(least_words - anchor_words(least_words) + 1)
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _WordHashes()
+
+        def parts() -> Iterator[tuple]:
+            for part in batches:
+                for doc, row, text, first_doc, is_first, shared in zip(*[part.column(i) for i in range(6)], strict=True):
+                    text = text.as_py() or ""
+                    places = np.array([(m.start(), m.end()) for m in _WORD.finditer(text)], np.int64).reshape(-1, 2)
+                    n = len(places)
+                    if n < least_words:
+                        continue
+                    if not is_first.as_py():
+                        yield doc.as_py(), row.as_py(), np.zeros(1, np.int64), places[:1, 0], places[-1:, 1], 0, n, None, first_doc.as_py()
+                    elif shared.is_valid:
+                        at = np.unique(np.array(shared.as_py(), np.int64)[:, None] - back)
+                        at = at[(at >= 0) & (at <= n - least_words)]
+                        digests = window_digests(known.of(text), least_words)[at]
+                        closes = np.isin(places[:, 1], [m.end() for m in _LAST_LETTER.finditer(text)])
+                        first, last = at + closes[at], at + least_words - 1
+                        last -= closes[last - 1]
+                        yield doc.as_py(), row.as_py(), at, places[first, 0], places[last, 1], first, last + 1, digests, None
+
+        return _batches(parts(), _WINDOWS)
+
+    return of
+
+
 def repeated_spans(rows: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``doc, row, start, end, words, first_doc`` of each passage to remove.
 
-    ``rows`` has ``doc`` (long; smaller is earlier, null last), ``row`` (a long
-    that tells texts of one ``doc`` apart) and ``text``.  Rows equal in both are
-    one document.  ``first_doc`` is the smallest document that the
-    passage's units were kept in.  Offsets count code points of the text; the
-    end is exclusive.  Copies inside one document count as well.
+    ``rows`` has ``doc`` (long; smaller is earlier, null last), ``row`` (a hash
+    of the text) and ``text``.  Rows equal in both are one document.
+    ``first_doc`` is the smallest document that a window of the passage was
+    kept in, or the first one with the same text.  Offsets count code points of
+    the text; the end is exclusive.  Copies inside one document count as well:
+    of words that repeat over and over, one round stays.
     """
-    fields = "doc long, row long, unit int, start int, end int, words int, digest long"
-    found = saved(rows.select("doc", "row", "text").mapInArrow(_unit_rows, fields), "passages-units")
-    rank = F.struct(F.col("doc").isNull().alias("none"), "doc", "row", "unit")
-    first = found.groupBy("digest").agg(F.min(rank).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest", "first")
-    first = saved(first, "passages-first")  # as a table, so that Spark can split a frequent unit's rows among tasks
-    again = found.join(first, "digest").filter(
-        ~F.struct("doc", "row", "unit").eqNullSafe(F.struct("first.doc", "first.row", "first.unit"))
-    )
-    # Units in a row keep the same distance to their rank among the repeated ones.
-    inside = Window.partitionBy("doc", "row").orderBy("unit")
-    runs = again.select("doc", "row", "unit", "start", "end", "words", F.col("first.doc").alias("first_doc")).distinct().withColumn(
-        "run", F.col("unit") - F.row_number().over(inside)
-    )
-    return (
-        runs.groupBy("doc", "row", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"), F.min("first_doc").alias("first_doc"))
-        .filter(F.col("words") >= least_words)
-        .select("doc", "row", "start", "end", "words", "first_doc")
+    rows = rows.select("doc", "row", "text")
+    found = saved(rows.select("row", "text").mapInArrow(_anchor_rows(least_words), "row long, at int, digest long"), "passages-anchors")
+    # Whole copies of a text have their anchors in the same place, so they do not make an anchor shared.
+    place = F.col("row").bitwiseXOR(F.col("at").cast("long"))
+    shared = saved(found.groupBy("digest").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a <> b").select("digest"), "passages-shared")
+    places = found.join(shared, "digest").groupBy("row").agg(F.collect_set("at").alias("shared"))
+    earliest = F.struct(F.col("doc").isNull().alias("none"), "doc")
+    texts = rows.groupBy("row").agg(F.min(earliest).alias("first"), F.max(earliest).alias("last")).join(places, "row", "left")
+    # Written as tables, so that Spark can split the rows of a frequent text or window among tasks.
+    texts = saved(texts.filter("shared IS NOT NULL OR first <> last").select("row", F.col("first.doc").alias("first_doc"), "shared"), "passages-texts")
+    near = rows.join(texts, "row").select("doc", "row", "text", "first_doc", F.col("doc").eqNullSafe(F.col("first_doc")).alias("is_first"), "shared")
+    fields = "doc long, row long, at int, start int, end int, first_word int, end_word int, digest long, first_doc long"
+    near = saved(near.mapInArrow(_window_rows(least_words), fields), "passages-windows")
+
+    windows = near.filter("digest IS NOT NULL").drop("first_doc")
+    rank = F.struct(F.col("doc").isNull().alias("none"), "doc", "row", "at")
+    first = windows.groupBy("digest").agg(F.min(rank).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest", "first")
+    first = saved(first, "passages-first")
+    again = windows.join(first, "digest").filter(~F.struct("doc", "row", "at").eqNullSafe(F.struct("first.doc", "first.row", "first.at")))
+    before = Window.partitionBy("doc", "row").orderBy("at")
+    begins = F.coalesce(F.col("at") > F.lag("at").over(before) + least_words, F.lit(True))
+    runs = again.select("doc", "row", "at", "start", "end", "first_word", "end_word", F.col("first.doc").alias("first_doc")).withColumn("begins", begins.cast("int"))
+    words = (F.max("end_word") - F.min("first_word")).alias("words")
+    passages = (
+        runs.withColumn("run", F.sum("begins").over(before))
+        .groupBy("doc", "row", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), words, F.min("first_doc").alias("first_doc"))
+        .drop("run")
     )
+    copies = near.filter("digest IS NULL").select("doc", "row", "start", "end", (F.col("end_word") - F.col("first_word")).alias("words"), "first_doc")
+    return passages.unionByName(copies.distinct())
 
 
 def find_repeated_passages(docs: DataFrame, id_column: str, text_column: str, least_words: int = LEAST_WORDS) -> DataFrame:

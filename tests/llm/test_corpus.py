@@ -135,6 +135,32 @@ def test_repeated_passages(spark):
     assert clean == {**dict(enumerate(texts)), 9: cut}
 
 
+def test_passages_without_whole_sentences_equal_brute_force(spark):
+    rng = random.Random(4)
+    plain = lambda seed, n: prose(seed, n).replace(".", "").split()
+    sources = [plain(60 + i, 150) for i in range(6)]
+    texts = [" ".join(s) for s in sources]
+    for i in range(40):  # pasted after a word, without sentence ends, 20 to 80 words long
+        source, start, n = sources[i % 6], rng.randrange(70), 20 + rng.randrange(61)
+        texts.append(" ".join(plain(100 + i, 40) + source[start : start + n] + plain(200 + i, 40)).upper())
+    texts += [texts[9], "again and " * 60, " ".join([*plain(300, 30), *sources[2][9:60], *sources[2][9:60]])]
+    seen: dict[tuple, tuple[int, int]] = {}
+    gone = {}
+    for i, text in enumerate(texts):
+        words = text.lower().split()
+        for at in range(len(words) - 24):
+            doc, first = seen.setdefault(tuple(words[at : at + 25]), (i, at))
+            if (doc, first) != (i, at):
+                gone.setdefault(i, set()).update(range(at, at + 25))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {}
+    for r in repeated_text.find_repeated_passages(table, "doc_id", "text").collect():
+        first = len(texts[r.doc_id][: r.start].split())
+        assert r.first_doc_id <= r.doc_id and len(texts[r.doc_id][r.start : r.end].split()) == r.words
+        got.setdefault(r.doc_id, set()).update(range(first, first + r.words))
+    assert got == gone and len(gone) > 30
+
+
 def test_personal_data(spark):
     texts = [*ODD, "Mail to ann@mail.example.com, call +1 (377) 555-0271 or 4111 1111 1111 1111.", "Node 10.0.0.256 and 10.0.0.25; token = \"" + "0a1b2c3d4e" * 4 + '"', "9" * 5000 + "@", "a" * 50_000]
     got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in personal_data.find_personal_data(docs(spark, texts), "doc_id", "text").collect()}
