@@ -4,8 +4,9 @@
 base rules reject texts that are too short or repeat themselves.  All other
 limits come from the data: quantile sketches of each measure, gathered per
 language and source and merged across tasks, give the usual range, and only
-values far outside of it are rejected.  A source where all is well loses
-nothing, however unusual its texts are elsewhere.
+values far outside of it are rejected.  A large source where all is well loses
+nothing, however unusual its texts are elsewhere.  A small one says little about
+what is usual, so rows of its language, or of all texts, count along with its own.
 """
 
 from __future__ import annotations
@@ -35,6 +36,11 @@ MEASURES = {
 #: How many widths of the middle half a value may lie outside of it.
 REACH = 6.0
 
+#: How many rows of the language, or of all texts, count along with those of a source.
+LENT_ROWS = 30
+
+_POINTS = 20
+
 
 def repeated_words(words: list[bytes]) -> int:
     """How many words lie in a window of three that occurs twice or more."""
@@ -98,10 +104,26 @@ def usual_ranges(counted: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
     ``counted`` has ``lang``, ``source`` and ``COUNTS``; texts without words do
     not count.  The quantile sketches merge before the shuffle, so a source
-    with most of the rows costs no more than any other.
+    with most of the rows costs no more than any other.  Each sketch gives a few
+    evenly spaced values; those of a source are weighted by its rows and mixed
+    with ``LENT_ROWS`` of its language, filled up from all texts.
     """
-    sketches = counted.filter("n_words > 0").groupBy("lang", "source").agg(
-        *[F.percentile_approx(F.expr(m), F.array(F.lit(0.25), F.lit(0.75)), accuracy).alias(name) for name, (m, _) in MEASURES.items()]
+    shares = F.array(*[F.lit((i + 0.5) / _POINTS) for i in range(_POINTS)])
+    sketches = counted.filter("n_words > 0").rollup("lang", "source").agg(
+        F.grouping_id().alias("level"),
+        F.count(F.lit(1)).alias("n"),
+        *[F.percentile_approx(F.expr(m), shares, accuracy).alias(name) for name, (m, _) in MEASURES.items()],
+    )
+    sketches = saved(sketches.withColumn("points", F.arrays_zip(*MEASURES)).select("lang", "source", "level", "n", "points"), "quality-sketches")
+    own = sketches.filter("level = 0").select("lang", "source", "n", "points")
+    language = sketches.filter("level = 1").select(F.col("lang").alias("of_lang"), F.least("n", F.lit(LENT_ROWS)).alias("lent"), F.col("points").alias("lang_points"))
+    everything = sketches.filter("level = 3").select(F.col("points").alias("all_points"))
+    levels = own.join(language, F.col("lang").eqNullSafe(F.col("of_lang"))).crossJoin(everything)
+    weighted = lambda n, points: F.struct(n.cast("long").alias("n"), F.col(points).alias("points"))
+    parts = F.array(weighted(F.col("n"), "points"), weighted(F.col("lent"), "lang_points"), weighted(LENT_ROWS - F.col("lent"), "all_points"))
+    mixed = levels.select("lang", "source", F.explode(parts).alias("part")).select("lang", "source", "part.n", F.explode("part.points").alias("point"))
+    sketches = mixed.groupBy("lang", "source").agg(
+        *[F.percentile(F.col("point")[name], [0.25, 0.75], F.col("n")).alias(name) for name in MEASURES]
     )
     limits = []
     for name, (_, floor) in MEASURES.items():

@@ -181,6 +181,17 @@ def test_quality_rules(spark):
     assert quality_rules.keep_good(table.limit(0), "text", "lang", "source").count() == 0
 
 
+def test_small_sources_do_not_set_their_own_limits(spark):
+    marked = lambda seed: " ".join(w + "###" for w in prose(seed, 80).split())
+    rows = [(i, prose(400 + i, 80), "en", "large") for i in range(100)]
+    rows += [(100 + i, marked(500 + i), "en", "all marked") for i in range(100)]  # unusual, but large and even
+    rows += [(200 + i, prose(1000 + i, 80), "en", "other") for i in range(400)]
+    rows += [(900, marked(900), "en", "single"), (901, marked(901), "xx", None), (902, prose(902, 80), "xx", "pair"), (903, marked(903), "xx", "pair")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in quality_rules.keep_good(table, "text", "lang", "source").collect()}
+    assert kept == {*range(600), 902}
+
+
 def test_quality_model_ranks_unseen_texts(spark):
     texts = [prose(i, 80) if i % 3 else " ".join(w + "$$" for w in prose(i, 80).split()) for i in range(300)]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
