@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewise.llm import near_copies, packing, personal_data, quality_model, quality_rules, repeated_text, sentence_pieces, sharding, vector_search, warc
+from pagewise.llm import near_copies, packing, personal_data, quality_model, quality_rules, repeated_text, sentence_pieces, sharding, vector_copies, vector_search, warc
 from pagewise.sources.tables import read_table
 
 
@@ -74,3 +74,8 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
 def piece_ids(spark: SparkSession, root: str) -> DataFrame:
     """The SentencePiece ids of each document, and whether they decode to its text."""
     return sentence_pieces.encode_texts(read_table(spark, root, "documents"), "doc_id", "text", sentence_pieces.PieceModel())
+
+
+def near_vector_copies(spark: SparkSession, root: str) -> DataFrame:
+    """How many near copies each embedding has within its label, and the smallest id of its group."""
+    return vector_copies.near_copy_groups(read_table(spark, root, "embeddings"), "vec_id", "embedding", "label")
