@@ -18,17 +18,21 @@ _CUT = re.compile(r"(?<=\S)(?= \S)")
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+#: Strings that are one token wherever they stand in a text.
+SPECIAL = {"<|endoftext|>": 50256}
+_SPECIAL = re.compile("(" + "|".join(map(re.escape, SPECIAL)) + ")")
+
 
 class ByteTokenizer:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
     ``path`` names a rank file and may default to ``byte_bpe_50k.tiktoken`` in
-    the folder that ``TOKENIZER_DIR`` names.  Strings that look like special
-    tokens are ordinary text.  Texts are cut at single spaces, which are always
+    the folder that ``TOKENIZER_DIR`` names.  Special strings become
+    their ids.  Texts are cut at single spaces, which are always
     token starts, and the ids of up to ``keep`` cuts are remembered.
     """
 
-    def __init__(self, path: str | None = None, keep: int = 300_000):
+    def __init__(self, path: str | None = None, keep: int = 100_000):
         import tiktoken
 
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as f:
@@ -40,6 +44,8 @@ class ByteTokenizer:
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if "<|" in text and len(parts := _SPECIAL.split(text)) > 1:
+            return b"".join(SPECIAL[p].to_bytes(4, "little") if i % 2 else self.encode(p) for i, p in enumerate(parts))
         if _WIDE.search(text):
             cuts = _CUT.split(text)
         else:

@@ -42,9 +42,8 @@ def test_byte_tokens_equal_the_tokenizer():
     from tokenizers import Tokenizer
 
     lib = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    lib.encode_special_tokens = True
     own = byte_tokens.ByteTokenizer()
-    for t in [*ODD, prose(2, 200), "a \n b\n  c   d", "<|endoftext|> don't"]:
+    for t in [*ODD, prose(2, 200), "a \n b\n  c   d", "<|endoftext|> don't", "a <|endoftext|> b<|endoftext|><|endoftext|>\n <|end"]:
         for _ in range(2):  # the second time from memory
             assert np.frombuffer(own.encode(t), "<u4").tolist() == lib.encode(t or "", add_special_tokens=False).ids
 
