@@ -70,7 +70,8 @@ _CHECK = T.StructType(
 )
 
 
-def _check(data) -> tuple:
+def check_bytes(data) -> tuple:
+    """``(status, page_count, error)`` of one file's bytes."""
     if data is None:
         return ("empty", None, None)
     b = bytes(data)
@@ -90,7 +91,7 @@ def _check(data) -> tuple:
 @pandas_udf(_CHECK)
 def check_pdf(content: pd.Series) -> pd.DataFrame:
     """``status, page_count, error`` of PDF bytes: header, end marker and page tree."""
-    rows = [_check(c) for c in content.tolist()]
+    rows = [check_bytes(c) for c in content.tolist()]
     return pd.DataFrame(rows, columns=["status", "page_count", "error"])
 
 
@@ -142,7 +143,7 @@ def encode_base64(files: DataFrame) -> DataFrame:
 def decode_base64(texts: DataFrame, column: str = "t") -> DataFrame:
     """``path, content``: the bytes a base64 text encodes; null for text that is not valid base64."""
     t = F.col(column)
-    valid = t.rlike(r"^[A-Za-z0-9+/]*={0,2}$") & (F.char_length(t) % 4 == 0)
+    valid = t.rlike(r"^[A-Za-z0-9+/]*={0,2}\z") & (F.char_length(t) % 4 == 0)
     return texts.select("path", F.when(valid, F.try_to_binary(t, F.lit("base64"))).alias("content"))
 
 

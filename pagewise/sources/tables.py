@@ -62,6 +62,12 @@ def _fs(spark: SparkSession, location: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a folder on its store."""
+    fs, path = _fs(spark, location)
+    return fs.exists(path) and fs.getFileStatus(path).isDirectory()
+
+
 def latest_version(spark: SparkSession, name: str, root: str | None = None, before: int | None = None) -> int:
     """Number of the newest committed version (below ``before``, if given), 0 when there is none."""
     fs, path = _fs(spark, table_location(spark, name, root))

@@ -196,3 +196,9 @@ def test_merge_replaces_rewritten_files(spark):
     assert got == {("/x/a.pdf", 1): "a1 new", ("/x/b.pdf", 1): "b1"}
     again = {(r.path, r.page_number): r.content for r in merge_file_pages(second, name).collect()}
     assert again == got
+
+
+def test_base64_ends_with_its_text(spark):
+    texts = spark.createDataFrame([("a", "AAA="), ("b", "AAA\n"), ("c", "AAAA\n"), ("d", ""), ("e", None)], "path string, t string")
+    got = {r.path: r.content and bytes(r.content) for r in intake.decode_base64(texts).collect()}
+    assert got == {"a": b"\0\0", "b": None, "c": None, "d": b"", "e": None}
