@@ -72,7 +72,7 @@ def best_fit(lengths: list[int], window: int) -> tuple[list[tuple[int, int]], in
     return places, count
 
 
-def pack(docs: DataFrame, id_column: str, text_column: str, window: int = WINDOW, buffer: int = 8_000_000, tokenizer: str | None = None) -> DataFrame:
+def pack(docs: DataFrame, id_column: str, text_column: str, window: int = WINDOW, buffer: int = 2_000_000, tokenizer: str | None = None) -> DataFrame:
     """One row per piece of a document, in no order.
 
     ``doc_id``; ``start`` and ``length`` of the piece in its document's ids;
@@ -94,8 +94,8 @@ def pack(docs: DataFrame, id_column: str, text_column: str, window: int = WINDOW
         tokens = 0
 
         def batch(rows: list[tuple], names: list[str], kinds: list[pa.DataType]) -> Iterator[pa.RecordBatch]:
-            for i in range(0, len(rows), 4096):
-                columns = zip(*rows[i : i + 4096], strict=True)
+            for i in range(0, len(rows), 1024):
+                columns = zip(*rows[i : i + 1024], strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
         names, kinds = schema.fieldNames(), []
@@ -111,7 +111,7 @@ def pack(docs: DataFrame, id_column: str, text_column: str, window: int = WINDOW
                     start = total - total % window
                     waiting.append((key, start, total % window, ids[4 * start :], total))
                     tokens += total % window
-                if len(rows) >= 4096:
+                if len(rows) >= 1024:
                     yield from batch(rows, names, kinds)
                     rows = []
                 if tokens >= buffer:

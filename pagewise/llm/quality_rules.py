@@ -91,7 +91,8 @@ def text_measures(text: Column) -> Column:
 
         return pd.DataFrame([count_text(t) for t in texts], columns=list(COUNTS), dtype="int64")
 
-    return of(text.cast("binary"))
+    # Spark repeats a deterministic function below each filter that reads its result.
+    return of.asNondeterministic()(text.cast("binary"))
 
 
 def base_failed(n_words: Column, n_repeat_words: Column) -> Column:
@@ -158,9 +159,12 @@ def count_documents(docs: DataFrame, text_column: str, lang_column: str, source_
 
 
 def keep_good(docs: DataFrame, text_column: str, lang_column: str, source_column: str) -> DataFrame:
-    """The rows of ``docs`` that pass, with the same columns; repeated rows are judged one by one."""
-    # Counting twice is cheaper than a second copy of all texts.
-    groups = [docs[lang_column].alias("lang"), docs[source_column].alias("source"), text_measures(docs[text_column]).alias("m")]
+    """The rows of ``docs`` that pass, with the same columns; repeated rows are judged one by one.
+
+    Texts are measured once for the ranges and once for the verdicts, which
+    takes less than a second copy of them all.
+    """
     own = free_name(docs, "the_row")
-    counted = docs.select(*groups, F.struct(*[docs[c] for c in docs.columns]).alias(own)).select("lang", "source", "m.*", own)
-    return judge(counted, usual_ranges(docs.select(*groups).select("lang", "source", "m.*"))).filter("kept").select(f"{own}.*")
+    measured = docs.select(docs[lang_column].alias("lang"), docs[source_column].alias("source"), text_measures(docs[text_column]).alias("m"), F.struct(*[docs[c] for c in docs.columns]).alias(own))
+    measured = measured.select("lang", "source", "m.*", own)
+    return judge(measured, usual_ranges(measured.drop(own))).filter("kept").select(f"{own}.*")
