@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagewise.sources import tables
+from pagewise.sources.buckets import merge_buckets, read_buckets
 from pagewise.streaming.jobs import PAGE_STATE, merge_page_state, page_events
 
 APPLIED = T.StructType([T.StructField("batch_id", T.LongType())])
@@ -21,8 +22,8 @@ def upsert_pages(name: str, ocr_batch: DataFrame, reply_batch: DataFrame, batch_
     spark = ocr_batch.sparkSession
     applied = tables.read_batches(spark, name + "_applied", APPLIED)
     if not applied.filter(F.col("batch_id") == batch_id).isEmpty():
-        return tables.read_versioned(spark, name, PAGE_STATE)
-    state = tables.read_versioned(spark, name, PAGE_STATE)
-    merged = tables.write_versioned(merge_page_state(state, page_events(ocr_batch, reply_batch)), name)
+        return read_buckets(spark, name, PAGE_STATE)
+    events = page_events(ocr_batch, reply_batch)
+    merge_buckets(name, PAGE_STATE, "path", events, lambda state: merge_page_state(state, events))
     tables.write_batch(spark.createDataFrame([(batch_id,)], APPLIED), name + "_applied", batch_id)
-    return merged
+    return read_buckets(spark, name, PAGE_STATE)

@@ -14,6 +14,7 @@ from pagewise import backends
 from pagewise.functions.replies import build_prompt, parse_reply
 from pagewise.operators import documents as docs
 from pagewise.operators import intake
+from pagewise.operators.answers import ask_once
 from pagewise.operators.pages import current_ocr_pages
 from pagewise.session import cut_lineage, run_dir
 from pagewise.sources import tables
@@ -141,11 +142,12 @@ def pdf_round_trip_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def call_model(spark: SparkSession, root: str, model=None) -> DataFrame:
-    """Send each page prompt of the page table to the model backend; ``path, page_number, reply``."""
+    """The model's reply to each page of the page table; equal prompts are sent once, and answered ones not again."""
     from pagewise.plans.pages import page_table
 
     prompts = page_table(spark, root).select("path", "page_number", build_prompt(F.col("content")).alias("prompt"))
-    return docs.call_model(prompts, model)
+    model = model or backends.default_model()
+    return ask_once(prompts, model, tables.scoped(root, f"answers-{type(model).__name__}"))
 
 
 def ingest(files: DataFrame, renderer=None, ocr=None, model=None) -> tuple[DataFrame, DataFrame]:

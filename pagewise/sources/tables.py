@@ -68,6 +68,12 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return fs.exists(path) and fs.getFileStatus(path).isDirectory()
 
 
+def folder_names(spark: SparkSession, location: str) -> set[str]:
+    """Names of what lies directly in the folder ``location``."""
+    fs, path = _fs(spark, location)
+    return {entry.getPath().getName() for entry in fs.listStatus(path)}
+
+
 def latest_version(spark: SparkSession, name: str, root: str | None = None, before: int | None = None) -> int:
     """Number of the newest committed version (below ``before``, if given), 0 when there is none."""
     fs, path = _fs(spark, table_location(spark, name, root))

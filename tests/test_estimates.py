@@ -132,7 +132,7 @@ def test_reingest_keeps_latest_versions(spark, root):
         data = bytes(r["content"])
         if not name.lower().endswith(".pdf") or name.startswith(("_", ".")) or r["length"] == 0:
             continue
-        if intake._check(data)[0] not in ("ok", "zero_pages"):
+        if intake.check_bytes(data)[0] not in ("ok", "zero_pages"):
             continue
         for i, text in enumerate(pdf.page_texts(data), start=1):
             want[(path, i)] = (r["modificationTime"], text)

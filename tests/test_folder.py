@@ -9,7 +9,7 @@ import uuid
 import pytest
 
 from pagewise.operators.answers import ask_once
-from pagewise.plans.folder import ingest_folder_to_table
+from pagewise.plans.folder import follow_folder_to_table, ingest_folder_to_table
 from pagewise.sources.catalog import publish
 
 
@@ -90,6 +90,36 @@ def test_folder_becomes_a_named_table(spark, tmp_path, name):
     assert before.count() == 134  # who still reads the old table is not disturbed
 
 
+def test_table_follows_its_folder(spark, tmp_path, name):
+    from pagewise.backends import TextLayerRenderer
+
+    folder = tmp_path / "live"
+    folder.mkdir()
+    ocr, model = Ocr(tmp_path / "ocr"), Model(tmp_path / "model")
+
+    def write(path, at, *pages):
+        (folder / path).write_bytes(pdf(*pages) if pages else b"%PDF-broken")
+        os.utime(folder / path, (at, at))
+
+    def run():
+        follow_folder_to_table(spark, str(folder), name, TextLayerRenderer(), ocr, model, store=name)
+        rows = spark.sql(f"SELECT * FROM {name}").collect()
+        return {(r.path, r.page_number): (r.content.strip(), r.run) for r in rows}, ocr.count(), model.count()
+
+    write("a.pdf", 1000, "One Ada Byron", "Two Ada Byron")
+    write("b.pdf", 1000, "Three Max Born")
+    write("bad.pdf", 1000)
+    assert run() == ({("/a.pdf", 1): ("One Ada Byron", 1), ("/a.pdf", 2): ("Two Ada Byron", 1), ("/b.pdf", 1): ("Three Max Born", 1)}, 3, 3)
+    write("a.pdf", 900, "Four Ada Byron")  # rewritten, with an older time
+    write("late.pdf", 10, "Five Eva Crane")
+    wave = {("/a.pdf", 1): ("Four Ada Byron", 2), ("/b.pdf", 1): ("Three Max Born", 1), ("/late.pdf", 1): ("Five Eva Crane", 2)}
+    assert run() == (wave, 5, 5)
+    os.remove(folder / "b.pdf")
+    del wave["/b.pdf", 1]
+    assert run() == run() == (wave, 5, 5)
+    assert [r.path for r in spark.table(f"{name}_quarantine").collect()] == ["/bad.pdf"]
+
+
 def test_published_names(spark, name):
     publish(spark.range(3), name)
     publish(spark.range(5), name)

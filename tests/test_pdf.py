@@ -66,7 +66,7 @@ def packed_pdf(content: bytes, options: bytes = b"") -> bytes:
 
 def test_compressed_object_streams():
     data = packed_pdf(b"BT (packed page) Tj ET")
-    assert intake._check(data)[:2] == ("ok", 1)
+    assert intake.check_bytes(data)[:2] == ("ok", 1)
     assert pdf.page_texts(data) == ["packed page"]
 
 
@@ -78,7 +78,7 @@ def test_undecodable_pages_are_not_blank():
 
 def test_mixed_files_are_readable(medium):
     rows = duckdb.sql(f"SELECT content FROM read_parquet('{medium}/scan_files.parquet')").fetchall()
-    statuses = [intake._check(content)[0] for (content,) in rows]
+    statuses = [intake.check_bytes(content)[0] for (content,) in rows]
     ended = [content.startswith(b"%PDF-") and b"%%EOF" in content[-1024:] for (content,) in rows]
     assert [s == "ok" for s in statuses] == ended and any(ended)
 
@@ -94,7 +94,7 @@ def test_check_statuses():
         "unreadable": b"%PDF-1.4\n1 0 obj\n<< /Type /Catalog >>\nendobj\n%%EOF\n",
     }
     for status, data in cases.items():
-        assert intake._check(data)[0] == status
+        assert intake.check_bytes(data)[0] == status
 
 
 def test_selection_rule(spark):
