@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pagewise.functions.replies import INSTRUCTION
-from pagewise.operators import groups, pages, replies, search
+from pagewise.operators import groups, pages, replies, search, votes
+from pagewise.session import cut_lineage
 from pagewise.sources import tables
 
 # Field list used by the custom-field parsing job.
@@ -75,6 +76,13 @@ def reply_quality_by_endpoint(spark: SparkSession, root: str) -> DataFrame:
     return replies.reply_quality_by_endpoint(tables.model_replies(spark, root))
 
 
+def settle_page_person(spark: SparkSession, root: str) -> DataFrame:
+    """Whom each page is about by the weighted vote of all its replies; the weights of endpoints are saved."""
+    given = cut_lineage(votes.answers(tables.model_replies(spark, root)))
+    weights = tables.save_table(votes.endpoint_weights(given), tables.scoped(root, "endpoint_weights"))
+    return votes.settle_people(given, weights)
+
+
 def compare_endpoints(spark: SparkSession, root: str) -> DataFrame:
     return replies.compare_endpoints(tables.model_replies(spark, root))
 
