@@ -2,22 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewise.session import run_dir
 
 
+#: Spark removes the shuffle files of a query at its end while this is on.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_CLEANUP) if before is None else spark.conf.set(_CLEANUP, before)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    with _shuffles_released(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a written table.
 
     Cuts the lineage, so a lost executor costs no earlier stage, and gives the
     planner the table's true size: a later join broadcasts it only if it is
-    below ``spark.sql.autoBroadcastJoinThreshold``.
+    below ``spark.sql.autoBroadcastJoinThreshold``.  The shuffle files behind
+    it go as soon as it is written.
     """
-    path = f"{run_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, f"{run_dir(df.sparkSession, name)}/table")
+
+
+class Scratch:
+    """Written tables that one job needs only until its result is written.
+
+    As a context manager it makes a new folder and removes it, with the tables
+    in it, at the end.  Save what must outlast the block with ``saved``.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._folder, self._tables = spark, run_dir(spark, name), 0
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def saved(self, df: DataFrame) -> DataFrame:
+        """``df`` as a written table, see ``saved``."""
+        self._tables += 1
+        return _written(df, f"{self._folder}/{self._tables}")
 
 
 def with_row_ids(df: DataFrame, column: str, name: str) -> DataFrame:
