@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +69,7 @@ def units(text: str, least_words: int, known: _WordHashes) -> tuple[np.ndarray,
     n = int(line_starts[-1])
     if n < least_words:
         return (np.empty(0, np.int64),) * 3
-    hashes = np.fromiter((known[word] for line in lines for word in line), np.uint64, n)
+    hashes = np.fromiter(map(known.__getitem__, chain.from_iterable(lines)), np.uint64, n)
     begins = np.concatenate([[True], (hashes[:-1] & np.uint64(1)).astype(bool)])
     begins[line_starts[line_starts < n]] = True
     order = np.where(begins, hashes >> np.uint64(1), hashes >> np.uint64(1) | np.uint64(1 << 63))
