@@ -72,16 +72,20 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 42, block_rows:
     order = sorted(sizes)
     matrix = dict(zip(order, communication_matrix([sizes[p] for p in order], shards, seed), strict=True))
 
+    current: dict[int, np.ndarray] = {}  # the shards of the part that a task is reading
+
     @F.pandas_udf("int")
     def dealt(parts, numbers):
         import pandas as pd
 
         out = np.zeros(len(parts), np.int32)
         for p in parts.unique():
-            own = np.repeat(np.arange(shards, dtype=np.int32), matrix[p])
-            np.random.default_rng([seed, 1, int(p)]).shuffle(own)
+            if p not in current:
+                current.clear()
+                current[p] = np.repeat(np.arange(shards, dtype=np.int32), matrix[p])
+                np.random.default_rng([seed, 1, int(p)]).shuffle(current[p])
             here = (parts == p).to_numpy()
-            out[here] = own[numbers[here]]
+            out[here] = current[p][numbers[here]]
         return pd.Series(out)
 
     blocks = max(1, -(-sum(sizes.values()) // (shards * block_rows)))
