@@ -62,6 +62,21 @@ def _reach(least_words: int) -> int:
     return max(1, (least_words - least_words // 3) // 2)
 
 
+def _spread(at: np.ndarray, ends: np.ndarray, digests: np.ndarray, least_words: int) -> np.ndarray:
+    """Which units to keep of each stretch of equal ones.
+
+    The first two, one in each further unit's length, and the last that has
+    ``least_words`` words up to the end of the stretch find what all would.
+    """
+    begins = np.append(True, digests[1:] != digests[:-1])
+    stretch, first = np.cumsum(begins) - 1, np.flatnonzero(begins)
+    steps = (at - at[first][stretch]) // (ends - at)
+    room = at + least_words <= ends[np.append(first[1:], len(at)) - 1][stretch]
+    kept = begins | np.append(False, begins[:-1]) | (room & ~np.append(room[1:] & ~begins[1:], False))
+    kept[1:] |= steps[1:] != steps[:-1]
+    return kept
+
+
 def units(text: str, least_words: int, known: _WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First words, word counts and digests of the units of a text, and ``around``.
 
@@ -72,7 +87,7 @@ def units(text: str, least_words: int, known: _WordHashes) -> tuple[np.ndarray,
     of a line or sentence if there is one, else the word with the least hash.
     Any ``least_words`` equal words thus hold a whole unit.  A unit shorter
     than a third of ``least_words`` takes in the words after it.  Where words
-    repeat over and over, units that overlap an equal one are left out.
+    repeat over and over, most units that overlap an equal one are left out.
     """
     lines = [line.split() for line in text.lower().split("\n")]
     line_starts = np.cumsum([0, *map(len, lines)])
@@ -92,10 +107,8 @@ def units(text: str, least_words: int, known: _WordHashes) -> tuple[np.ndarray,
     digest = lambda a, b: (sums[b] - sums[a]) * back[a]
     reach, half = _reach(least_words), np.uint64(32)
     digests = digest(at, ends)
-    apart = np.append(True, digests[1:] != digests[:-1])
-    steps = (at - at[np.maximum.accumulate(np.where(apart, np.arange(len(at)), 0))]) // (ends - at)
-    apart[1:] |= steps[1:] != steps[:-1]
-    at, ends, digests = at[apart], ends[apart], digests[apart]
+    kept = _spread(at, ends, digests, least_words)
+    at, ends, digests = at[kept], ends[kept], digests[kept]
     before, after = digest(np.maximum(at - reach, 0), at), digest(ends, np.minimum(ends + reach, n))
     return at, ends - at, digests, before >> half << half | after >> half
 
@@ -228,8 +241,7 @@ def repeated_spans(rows: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     ``first_doc`` is the smallest document that a unit of the passage occurs in
     first, or the first one with the same text.  Offsets count code points of
     the text; the end is exclusive.  Copies inside one document count as well:
-    of words that repeat over and over, one round stays, and up to one unit at the
-    end where the earliest such stretch is hardly longer than ``least_words``.  Null and empty texts
+    of words that repeat over and over, one round stays.  Null and empty texts
     and texts below ``least_words`` words have no passages.
     """
     rows = rows.select("doc", "row", "text")
@@ -255,7 +267,7 @@ def repeated_spans(rows: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
         fields = "doc long, row long, first_word int, end_word int, side byte, digest long, n int, lead int, start int, words string"
         near = scratch.saved(near.mapInArrow(_end_rows(least_words), fields))
 
-        firsts = near.filter(F.col("side") == FIRST).groupBy("digest").agg(F.min(F.struct("doc", "lead", "words")).alias("of"))
+        firsts = scratch.saved(near.filter(F.col("side") == FIRST).groupBy("digest").agg(F.min(F.struct("doc", "lead", "words")).alias("of")))
         ends = near.filter(F.col("side").isin(LEFT, RIGHT)).join(firsts, "digest")
         ends = ends.select("doc", "row", "first_word", "end_word", "side", "n", "lead", "start", "words", F.col("of.doc").alias("of_doc"), F.col("of.lead").alias("of_lead"), F.col("of.words").alias("of_words"))
         fields = "doc long, row long, run int, first_word int, end_word int, start int, end int, first_doc long, equal boolean"
