@@ -4,9 +4,8 @@ Texts are cut into units: lines and sentences, of which long ones are cut again
 at words that their own neighbourhood chooses, so equal passages are cut alike
 wherever they stand.  Units are compared by the digest of their words, letter
 case and white space aside, and each one is linked to its earliest occurrence.
-A short unit whose neighbourhoods differ on both sides cannot grow to a passage
-and is left out.  Links in a row make a run, and the run is extended word by word
-on both sides as long as the two texts agree.  This also finds passages pasted into the
+Links in a row make a run, and the run is extended word by word on both sides
+as long as the two texts agree.  This also finds passages pasted into the
 middle of a sentence.  Runs of ``least_words`` words or more are removed.
 
 A single equal word across a sentence end is mostly chance, as many sentences
@@ -32,7 +31,7 @@ LEAST_WORDS = 25
 
 _WORD = re.compile(r"\S+")
 _BASE = 0x9E3779B97F4A7C15
-_UNITS = pa.schema([("row", pa.int64()), ("at", pa.int32()), ("n", pa.int32()), ("digest", pa.int64()), ("around", pa.int64())])
+_UNITS = pa.schema([("row", pa.int64()), ("at", pa.int32()), ("n", pa.int32()), ("digest", pa.int64())])
 _ENDS = pa.schema(
     [("doc", pa.int64()), ("row", pa.int64()), ("first_word", pa.int32()), ("end_word", pa.int32()), ("side", pa.int8())]
     + [("digest", pa.int64()), ("n", pa.int32()), ("lead", pa.int32()), ("start", pa.int32()), ("words", pa.string())]
@@ -57,11 +56,6 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]), dtype=np.uint64)
 
 
-def _reach(least_words: int) -> int:
-    """How many words on each side of a unit its ``around`` covers."""
-    return max(1, (least_words - least_words // 3) // 2)
-
-
 def _spread(at: np.ndarray, ends: np.ndarray, digests: np.ndarray, least_words: int) -> np.ndarray:
     """Which units to keep of each stretch of equal ones.
 
@@ -77,11 +71,8 @@ def _spread(at: np.ndarray, ends: np.ndarray, digests: np.ndarray, least_words:
     return kept
 
 
-def units(text: str, least_words: int, known: _WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First words, word counts and digests of the units of a text, and ``around``.
-
-    The upper half of ``around`` stands for the ``_reach`` words before the
-    unit, the lower half for those after it (fewer at the ends of the text).
+def units(text: str, least_words: int, known: _WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First words, word counts and digests of the units of a text.
 
     Each stretch of ``(least_words - 1) // 2`` words has the start of a unit: that
     of a line or sentence if there is one, else the word with the least hash.
@@ -93,7 +84,7 @@ def units(text: str, least_words: int, known: _WordHashes) -> tuple[np.ndarray,
     line_starts = np.cumsum([0, *map(len, lines)])
     n = int(line_starts[-1])
     if n < least_words:
-        return (np.empty(0, np.int64),) * 4
+        return (np.empty(0, np.int64),) * 3
     hashes = np.fromiter(map(known.__getitem__, chain.from_iterable(lines)), np.uint64, n)
     begins = np.concatenate([[True], (hashes[:-1] & np.uint64(1)).astype(bool)])
     begins[line_starts[line_starts < n]] = True
@@ -103,14 +94,9 @@ def units(text: str, least_words: int, known: _WordHashes) -> tuple[np.ndarray,
     ends = np.maximum(np.append(at[1:], n), at + max(1, least_words // 3))
     at, ends = at[ends <= n], ends[ends <= n]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(_BASE, n)[:n], dtype=np.uint64)])
-    back = _powers(pow(_BASE, -1, 1 << 64), n)
-    digest = lambda a, b: (sums[b] - sums[a]) * back[a]
-    reach, half = _reach(least_words), np.uint64(32)
-    digests = digest(at, ends)
+    digests = (sums[ends] - sums[at]) * _powers(pow(_BASE, -1, 1 << 64), n)[at]
     kept = _spread(at, ends, digests, least_words)
-    at, ends, digests = at[kept], ends[kept], digests[kept]
-    before, after = digest(np.maximum(at - reach, 0), at), digest(ends, np.minimum(ends + reach, n))
-    return at, ends - at, digests, before >> half << half | after >> half
+    return at[kept], (ends - at)[kept], digests[kept]
 
 
 def _unit_rows(least_words: int):
@@ -246,21 +232,18 @@ def repeated_spans(rows: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     """
     rows = rows.select("doc", "row", "text")
     with Scratch(rows.sparkSession, "passages") as scratch:
-        found = scratch.saved(rows.select("row", "text").mapInArrow(_unit_rows(least_words), "row long, at int, n int, digest long, around long"))
+        found = scratch.saved(rows.select("row", "text").mapInArrow(_unit_rows(least_words), "row long, at int, n int, digest long"))
         # Whole copies of a text have their units in the same place, so they do not make a unit shared.
         place = F.col("row").bitwiseXOR(F.col("at").cast("long"))
         shared = scratch.saved(found.groupBy("digest").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a <> b").select("digest"))
         earliest = F.struct(F.col("doc").isNull().alias("none"), "doc")
         texts = scratch.saved(rows.groupBy("row").agg(F.min(earliest).alias("first"), F.max(earliest).alias("last")))
         shared = scratch.saved(found.join(shared, "digest").distinct().join(texts.select("row", "first"), "row"))
-        of = shared.groupBy("digest").agg(F.min(F.struct("first", "row", "at", "around")).alias("of"))
+        scratch.drop(found)
+        of = shared.groupBy("digest").agg(F.min(F.struct("first", "row", "at")).alias("of"))
         is_of = (F.col("row") == F.col("of.row")) & (F.col("at") == F.col("of.at"))
-        # Texts that differ within ``_reach`` words on both sides of a short unit have too few equal words there.
-        differs = F.col("around").bitwiseXOR(F.col("of.around"))
-        grows = (F.col("n") + 2 * (_reach(least_words) - 1) >= least_words) | (F.shiftright(differs, 32) == 0) | (differs.bitwiseAND(F.lit(0xFFFFFFFF)) == 0)
-        linked = scratch.saved(shared.join(of, "digest").filter(~is_of & grows).select("row", "at", "n", "digest", F.col("of.row").alias("of_row"), F.col("of.at").alias("of_at")))
-        firsts = linked.select(F.col("of_row").alias("row"), F.col("of_at").alias("at"), "n", "digest").distinct()
-        links = linked.unionByName(firsts, allowMissingColumns=True).groupBy("row").agg(F.collect_list(F.struct("at", "n", "digest", "of_row", "of_at")).alias("links"))
+        link = F.struct("at", "n", "digest", F.when(~is_of, F.col("of.row")).alias("of_row"), F.when(~is_of, F.col("of.at")).alias("of_at"))
+        links = shared.join(of, "digest").groupBy("row").agg(F.collect_list(link).alias("links"))
         # Written as tables, so that Spark can split the rows of a frequent text or unit among tasks.
         texts = scratch.saved(texts.join(links, "row", "left").filter("links IS NOT NULL OR first <> last").select("row", F.col("first.doc").alias("first_doc"), "links"))
         near = rows.join(texts, "row").select("doc", "row", "text", "first_doc", F.col("doc").eqNullSafe(F.col("first_doc")).alias("is_first"), "links")

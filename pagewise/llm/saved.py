@@ -50,19 +50,27 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, name: str):
-        self._spark, self._folder, self._tables = spark, run_dir(spark, name), 0
+        self._spark, self._folder, self._tables = spark, run_dir(spark, name), []
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        self._delete(self._folder)
+
+    def _delete(self, folder: str) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def saved(self, df: DataFrame) -> DataFrame:
         """``df`` as a written table, see ``saved``."""
-        self._tables += 1
-        return _written(df, f"{self._folder}/{self._tables}")
+        self._tables.append(_written(df, f"{self._folder}/{len(self._tables)}"))
+        return self._tables[-1]
+
+    def drop(self, table: DataFrame) -> None:
+        """Remove a table of this object once all that is made from it has been written."""
+        number = next(i for i, t in enumerate(self._tables) if t is table)
+        self._delete(f"{self._folder}/{number}")
 
 
 def with_row_ids(df: DataFrame, column: str, name: str) -> DataFrame:
