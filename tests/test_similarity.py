@@ -7,7 +7,7 @@ import random
 import pytest
 
 from pagewise.functions.best_names import score_bounds
-from pagewise.functions.name_keys import name_keys
+from pagewise.functions.name_keys import ANY, letters, most_missing, name_keys
 from pagewise.functions.scoring import weighted
 from pagewise.operators import similarity
 
@@ -99,3 +99,41 @@ def test_names_that_reach_a_score_share_a_key(theta):
         for j in range(i):
             if weighted(names[i], names[j]) >= theta:
                 assert own & keys[j][1] or keys[j][0] & offered, (names[i], names[j])
+
+
+def _random_names(count: int) -> list[str]:
+    """Made-up names of syllables, hardly any two of them similar."""
+    rng = random.Random(8)
+    parts = [a + b for a in ("b", "ch", "d", "g", "kl", "l", "m", "pr", "r", "st", "th", "v") for b in ("an", "ei", "or", "u", "y")]
+    return [" ".join("".join(rng.choices(parts, k=3)).title() for _ in range(2)) for _ in range(count)]
+
+
+def test_keys_bring_together_few_names_that_are_not_similar(spark):
+    names = _random_names(1500)
+    keys = similarity._keys(spark.createDataFrame(list(enumerate(names)), "id long, name string"), 85.0)
+    met = similarity._meeting(keys, keys).filter("a <> b").distinct().count()
+    assert met < 4 * len(names)
+
+
+def test_keys_are_never_sent_whole_to_every_task(spark):
+    names = spark.createDataFrame([(i, x) for i, x in enumerate(_random_names(20))], "id long, name string")
+    keys = similarity.cut_lineage(similarity._keys(names, 85.0))
+    plan = similarity._meeting(keys, keys)._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("theta", [60.0, 85.0])
+def test_missing_letters_rule_out_no_similar_pair(theta):
+    rng = random.Random(4)
+    tokens = ["Boan", "von", "öxić", "Jöxić", "xoan", "vo", "Delamartin", "Zelamartin", "Lee", "Lee"]
+    names = [" ".join(rng.choices(tokens, k=rng.randint(1, 5))) for _ in range(150)] + _names(9, 60)
+    keys, limits = [name_keys(x, theta) for x in names], [most_missing(x, theta) for x in names]
+
+    def found(i, j):
+        lacking = (letters(names[i]) & ~letters(names[j]) & (1 << 64) - 1).bit_count()
+        return any(k in keys[j][1] and lacking <= limits[i].get(k[0], ANY) for k in keys[i][0])
+
+    for i in range(len(names)):
+        for j in range(i):
+            if weighted(names[i], names[j]) >= theta:
+                assert found(i, j) or found(j, i), (names[i], names[j])
