@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from pagewise.functions.best_names import score_bounds
+from pagewise.functions import best_names
+from pagewise.functions.best_names import best_in_block, score_bounds
 from pagewise.functions.name_keys import ANY, letters, most_missing, name_keys
 from pagewise.functions.scoring import weighted
 from pagewise.operators import similarity
@@ -137,3 +138,21 @@ def test_missing_letters_rule_out_no_similar_pair(theta):
         for j in range(i):
             if weighted(names[i], names[j]) >= theta:
                 assert found(i, j) or found(j, i), (names[i], names[j])
+
+
+@pytest.mark.parametrize("earlier", [True, False])
+def test_best_in_block_equals_scoring_every_pair(earlier):
+    names = _names(6, 120) + _random_names(60) + [" ", "Lee Lee Lee", "ab cd " * 13, "q" * 70, "x y", "Maximiliana", "ana"]
+    rows = list(enumerate(names))
+    got = {i: (j, score) for i, j, score in best_in_block(rows, rows, earlier)}
+    for i, a in rows:
+        score, j = max(((weighted(a, b), -j) for j, b in rows if j < i or not earlier), default=(0, 0))
+        assert got.get(i) == ((-j, score) if score > 0 else None)
+
+
+def test_best_in_block_scores_hardly_any_pair_alone(monkeypatch):
+    alone = []
+    monkeypatch.setattr(best_names, "weighted", lambda a, b: alone.append(a) or weighted(a, b))
+    rows = list(enumerate(_random_names(600)))
+    best_in_block(rows, rows, earlier=True)
+    assert len(alone) < len(rows)
