@@ -44,6 +44,12 @@ def test_self_join_loses_no_pair(spark, theta):
     assert got == _brute_pairs(names, theta)
 
 
+def test_scoring_is_spread_over_all_tasks(spark):
+    df = spark.createDataFrame(list(enumerate(_names(8, 60))), "id long, name string")
+    pairs = similarity.self_similar_pairs(df)
+    assert pairs.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_cross_join_loses_no_pair(spark):
     left, right = _names(1, 60), _names(2, 70)
     l = spark.createDataFrame([(i, s) for i, s in enumerate(left)], "id long, name string")
