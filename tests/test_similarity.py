@@ -156,6 +156,15 @@ def test_best_in_block_equals_scoring_every_pair(earlier):
         assert got.get(i) == ((-j, score) if score > 0 else None)
 
 
+def test_best_in_block_aligns_few_of_all_pairs(monkeypatch):
+    pairs = []
+    align = best_names.aligned
+    monkeypatch.setattr(best_names, "aligned", lambda *args: pairs.append(len(args[3])) or align(*args))
+    rows = list(enumerate(_random_names(3000)))
+    best_in_block(rows, rows, earlier=True)
+    assert sum(pairs) < 0.3 * len(rows) ** 2 / 2
+
+
 def test_best_in_block_scores_hardly_any_pair_alone(monkeypatch):
     alone = []
     monkeypatch.setattr(best_names, "weighted", lambda a, b: alone.append(a) or weighted(a, b))
