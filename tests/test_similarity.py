@@ -44,6 +44,27 @@ def test_self_join_loses_no_pair(spark, theta):
     assert got == _brute_pairs(names, theta)
 
 
+def _roots(count, pairs):
+    root = list(range(count))
+    for a, b in pairs:
+        old, new = max(root[a], root[b]), min(root[a], root[b])
+        root = [new if r == old else r for r in root]
+    return root
+
+
+def test_linking_pairs_keep_best_matches_and_clusters_without_all_pairs(spark):
+    rng = random.Random(12)
+    names = _names(13, 90) + [f"{x.split()[0]} J." if i % 2 else f"{x} J." for i, x in enumerate(_random_names(200))]
+    rng.shuffle(names)
+    df = spark.createDataFrame(list(enumerate(names)), "id long, name string")
+    got = {(r.lid, r.rid): r.score for r in similarity.linking_pairs(df).collect()}
+    want = {(i, j): weighted(names[i], names[j]) for i, j in _brute_pairs(names, 85.0)}
+    best = lambda pairs: {i: max((s, -j) for (k, j), s in pairs.items() if k == i) for i, _ in pairs}
+    assert got.items() <= want.items() and best(got) == best(want)
+    assert _roots(len(names), got) == _roots(len(names), want)
+    assert len(got) < len(want) / 3
+
+
 def test_scoring_is_spread_over_all_tasks(spark):
     df = spark.createDataFrame(list(enumerate(_names(8, 60))), "id long, name string")
     pairs = similarity.self_similar_pairs(df)
