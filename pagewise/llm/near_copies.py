@@ -22,10 +22,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagewise.llm.saved import free_name, saved, with_row_ids
+from pagewise.llm.saved import free_name, saved
 from pagewise.operators.fuzzy import connected_components
 
 BITS = 64
@@ -218,14 +218,28 @@ def drop_near_copies(docs: DataFrame, id_column: str, text_column: str, shingle:
 
     Columns and order of columns stay as they are.  Rows without words are one
     group, as their fingerprints are equal.
+
+    The texts themselves are not saved: a row is known by its id and the hash of
+    its text, and only rows that share both are told apart by their place.
     """
-    row, mark = free_name(docs, "row_number_in_table"), free_name(docs, "text_fingerprint")
-    kept = with_row_ids(docs.withColumn(mark, fingerprint(docs[text_column], shingle)), row, "simhash-documents")
-    narrow = kept.select(F.col(mark).alias("print"), F.struct(F.col(id_column).isNull().alias("none"), F.col(id_column).alias("id"), F.col(row).alias("row")).alias("rank"))
-    least = saved(narrow.groupBy("print").agg(F.min("rank").alias("least")), "simhash-distinct")
+    doc, content = docs[id_column], F.xxhash64(docs[text_column])
+    place = F.monotonically_increasing_id()
+    rows = saved(docs.select(doc.alias("id"), content.alias("content"), fingerprint(docs[text_column], shingle).alias("print"), place.alias("row")), "simhash-prints")
+    least = saved(rows.groupBy("print").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row", "content")).alias("least")), "simhash-distinct")
     labels = least.join(groups(least.select("print"), distance), "print")
     winners = labels.groupBy("label").agg(F.min("least").alias("root"))
     moved = saved(labels.join(winners, "label").select("print", "root"), "simhash-groups")
-    best = least.join(moved, "print", "left").select("print", F.coalesce("root", "least")["row"].alias("best"))
-    losers = narrow.join(best, "print").filter(F.col("rank.row") != F.col("best")).select(F.col("rank.row").alias(row))
-    return kept.join(saved(losers, "simhash-dropped"), row, "left_anti").select(*[kept[c] for c in docs.columns])
+    best = least.join(moved, "print", "left").select("print", F.coalesce("root", "least").alias("best"))
+    of_id, of_content, again = (free_name(docs, c) for c in ("dropped_id", "dropped_content", "dropped_but_one"))
+    same = F.col("id").eqNullSafe(F.col("best.id")) & (F.col("content") == F.col("best.content"))
+    losers = rows.join(best, "print").filter(F.col("row") != F.col("best.row"))
+    losers = saved(losers.select(F.col("id").alias(of_id), F.col("content").alias(of_content), same.alias(again)).distinct(), "simhash-dropped")
+    lost = doc.eqNullSafe(losers[of_id]) & (content == losers[of_content])
+    kept = docs.join(losers, lost, "left_anti")
+    if losers.filter(again).isEmpty():
+        return kept
+    number = free_name(docs, "row_number_in_table")
+    repeated = docs.withColumn(number, place).join(losers.filter(again), lost)
+    first = Window.partitionBy(of_id, of_content).orderBy(number)
+    nth = free_name(repeated, "nth")
+    return kept.unionByName(repeated.withColumn(nth, F.row_number().over(first)).filter(F.col(nth) == 1).select(*docs.columns))

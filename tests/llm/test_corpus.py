@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pagewise.llm import byte_tokens, near_copies, packing, personal_data, quality_model, quality_rules, repeated_text, sentence_pieces, sharding, vector_search, warc
+from pagewise.session import shared_dir
 
 WORDS = "the of and stone river light paper cloud winter garden seven letter music north table window voice hundred".split()
 ODD = [None, "", " ", "\n\n", "one", "a b", "tab\tand  two   spaces \n next", "naïve 漢字 😀 text."]
@@ -122,6 +124,17 @@ def test_fingerprints_and_groups_equal_brute_force(spark):
     assert blocks.select("label").distinct().count() == len(set(label))
 
 
+def test_dropping_near_copies_saves_no_texts(spark):
+    texts = [prose(i, 2000) for i in range(40)]
+    rows = [(i, t, str(i)) for i, t in enumerate(texts)] + [(7, texts[7], "7"), (90, texts[3], "90"), (None, texts[9], "none")]
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    kept = near_copies.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string, mark string"), "doc_id", "text")
+    assert sorted(tuple(r) for r in kept.collect()) == sorted(rows[:40])
+    saved = sum(f.stat().st_size for made in set(folder.iterdir()) - before for f in made.rglob("*.parquet"))
+    assert saved < sum(map(len, texts)) / 4
+
+
 def test_repeated_passages(spark):
     passage, licence = prose(7, 80), "Licensed under a made-up licence."
     texts = [*ODD, f"{prose(8, 60)}. {passage}. {prose(9, 60)}.\n{licence}", f"{prose(10, 50)}. {passage}. {prose(11, 50)}.\n{licence}", prose(12, 90)]
