@@ -7,6 +7,7 @@ import tempfile
 import zlib
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,6 +119,18 @@ def test_render_recognise_each_page_once(spark):
     assert sorted(r.page_number for r in docs.render_pages(files, per_task=1).collect()) == [1, 2, 3]
 
 
+def test_workers_get_a_few_megabytes_of_files_at_once(spark, tmp_path):
+    content = F.encode(F.repeat(F.lit("x"), F.lit(100_000)), "utf-8")
+    spark.range(0, 300, 1, 1).select(F.col("id").cast("string").alias("path"), content.alias("content")).write.parquet(f"{tmp_path}/pdf_files.parquet")
+
+    def sizes(batches):
+        for b in batches:
+            yield pd.DataFrame({"size": [b["content"].map(len).sum()]})
+
+    got = [r.size for r in tables.pdf_files(spark, str(tmp_path)).mapInPandas(sizes, "size long").collect()]
+    assert sum(got) == 300 * 100_000 and max(got) < 6_000_000
+
+
 def test_read_folder_and_write(spark):
     out = tempfile.mkdtemp(prefix="pagewise-pdf-")
     pages = spark.createDataFrame(
